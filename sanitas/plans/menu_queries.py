@@ -20,6 +20,8 @@ from sanitas.operators.keys import keep_referencing, with_group_size
 from sanitas.operators.repairs import keep_latest
 from sanitas.plans import cleaning, menus
 from sanitas.session import work_dir
+from sanitas.sources import schemas
+from sanitas.sources.csv import csv_path, write_csv_tables
 from sanitas.sources.tables import MenuTables, read_menu_tables, read_table
 
 
@@ -212,6 +214,14 @@ def clamp_price(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.col("_p").alias("price_before"), cap_to_bounds("_p", "_lo", "_hi").alias("price"))
 
 
+def csv_write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four tables as CSV folders and read the items back with a plain CSV reader."""
+    folder = work_dir(spark, "csv")
+    write_csv_tables({name: df for name, df in zip(MenuTables._fields, _tables(spark, data_dir))}, folder)
+    return (spark.read.options(header="true", quote='"', escape='"', multiLine="true")
+            .schema(schemas.MENU_ITEM).csv(csv_path(folder, "menu_item")))
+
+
 def dish_date_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dish plus the earliest and latest date of the dated menus it appears on."""
     return menus.dish_spans(_tables(spark, data_dir))

@@ -278,6 +278,7 @@ SELECT {_ITEM_COLS} FROM (
 # ------------------------------------------------------------------ building blocks
 
 NORMALIZE_MISSING_VALUES = ITEMS_CLEAN_NAN
+CSV_WRITE_DATASET = ITEMS_CLEAN_NAN
 PROJECT_COLUMNS = f"SELECT id, dish_id, menu_page_id, {_num('price')} AS price FROM menu_item"
 DROP_COLUMN = f"SELECT id, menu_page_id, {_num('price')} AS price, dish_id, created_at, updated_at, xpos, ypos FROM menu_item"
 RENAME_COLUMNS = ("SELECT id AS menu_id, name, event, venue, place, physical_description, notes, call_number, "

@@ -27,7 +27,7 @@ def local_session(app_name: str = "sanitas", cores: int | str = "*", shuffle_par
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a local session for tests, benchmarks and small runs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():
