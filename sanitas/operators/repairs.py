@@ -6,7 +6,7 @@ with its input columns (``impute_and_cap`` drops the one column it replaces).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.functions.predicates import holds, is_present
@@ -98,11 +98,6 @@ def impute_and_cap(items: DataFrame, parents: DataFrame, fk: str, value: str, pk
     return out.distinct() if distinct else out
 
 
-def latest_first(order: str, tie: str, rest=()) -> list:
-    """Sort order putting the latest record first: NULL ``order`` counts as latest, then highest ``tie``."""
-    return [F.col(order).desc_nulls_first(), F.col(tie).desc()] + [F.col(c).desc_nulls_first() for c in rest]
-
-
 def keep_latest(df: DataFrame, keys, order: str, tie: str, order_key=None) -> DataFrame:
     """Keep one row per key group (NULL matching NULL): the latest by ``order``.
 
@@ -111,12 +106,16 @@ def keep_latest(df: DataFrame, keys, order: str, tie: str, order_key=None) -> Da
     deterministic.  ``order_key`` optionally gives a column expression to rank
     on instead of ``order`` (for instance a parsed form of a text time).
 
-    Planned as a top-1 window: Spark inserts a partial group limit before the
-    shuffle, so each task forwards at most one row per group and a hot group
-    costs no more than a cold one.
+    Planned as a max-of-struct aggregate grouped on the packed key: every task
+    first keeps its own latest row per group (partial aggregation), so a hot
+    group ships one row per task; grouping on the packed key also forces a
+    shuffle on the whole key, so a coarser partitioning left by an earlier
+    join (say on one popular key part) is never reused for this step.
     """
+    cols = df.columns
     ranked = df.withColumn("_order", order_key if order_key is not None else F.col(order))
-    rest = [c for c in df.columns if c not in set(keys) | {order, tie}]
-    window = Window.partitionBy(*keys).orderBy(*latest_first("_order", tie, rest))
-    return (ranked.withColumn("_rank", F.row_number().over(window))
-            .filter(F.col("_rank") == 1).select(*df.columns))
+    rank = F.struct(F.col("_order").isNull().alias("_order_missing"), F.col("_order").alias("_order"),
+                    F.col(tie).alias("_tie"), *[F.col(c) for c in cols])
+    best = (ranked.groupBy(F.struct(*[F.col(k) for k in keys]).alias("_key"))
+            .agg(F.max(rank).alias("_best")))
+    return best.select(*[F.col("_best")[c].alias(c) for c in cols])

@@ -175,8 +175,8 @@ j_items AS (SELECT DISTINCT id, menu_page_id, CASE WHEN p > hi THEN hi WHEN p <
                    dish_id, created_at, updated_at, xpos, ypos FROM j3),
 k_items AS (SELECT {_ITEM_COLS_NO_HIGH} FROM (
               SELECT *, row_number() OVER (PARTITION BY dish_id, menu_page_id
-                ORDER BY updated_at DESC NULLS FIRST, id DESC, price DESC NULLS FIRST,
-                         created_at DESC NULLS FIRST, xpos DESC, ypos DESC) AS rn FROM j_items) WHERE rn = 1),
+                ORDER BY updated_at DESC NULLS FIRST, id DESC, price DESC NULLS LAST,
+                         created_at DESC NULLS LAST, xpos DESC, ypos DESC) AS rn FROM j_items) WHERE rn = 1),
 f_items AS (SELECT * FROM k_items k WHERE EXISTS (SELECT 1 FROM b_dishes b WHERE b.id = k.dish_id))
 """
 
@@ -263,15 +263,15 @@ SELECT DISTINCT id, menu_page_id, CASE WHEN p > hi THEN hi WHEN p < lo THEN lo E
 REPAIR_KEEP_LATEST = f"""
 SELECT {_ITEM_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY dish_id, menu_page_id
-    ORDER BY {_ts('updated_at')} DESC NULLS FIRST, id DESC, price DESC NULLS FIRST, high_price DESC NULLS FIRST,
-             created_at DESC NULLS FIRST, xpos DESC, ypos DESC) AS rn
+    ORDER BY {_ts('updated_at')} DESC NULLS FIRST, id DESC, price DESC NULLS LAST, high_price DESC NULLS LAST,
+             created_at DESC NULLS LAST, xpos DESC, ypos DESC) AS rn
   FROM ({ITEMS_CLEAN_NAN})) WHERE rn = 1"""
 
 WINDOW_LAST_PER_KEY = f"""
 SELECT {_ITEM_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY id
-    ORDER BY {_ts('updated_at')} DESC NULLS FIRST, menu_page_id DESC NULLS FIRST, price DESC NULLS FIRST,
-             high_price DESC NULLS FIRST, dish_id DESC NULLS FIRST, created_at DESC NULLS FIRST,
+    ORDER BY {_ts('updated_at')} DESC NULLS FIRST, menu_page_id DESC NULLS LAST, price DESC NULLS LAST,
+             high_price DESC NULLS LAST, dish_id DESC NULLS LAST, created_at DESC NULLS LAST,
              xpos DESC, ypos DESC) AS rn
   FROM ({ITEMS_CLEAN_NAN})) WHERE rn = 1"""
 
