@@ -17,8 +17,8 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 
 from sanitas.functions.values import as_column
 
-# Audit times are written as "YYYY-MM-DD HH:MM:SS UTC".
-AUDIT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
+# Audit times are written as "YYYY-MM-DD HH:MM:SS UTC" (a strict datetime pattern).
+AUDIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 # A typed menu date: "YYYY-MM-DD", optionally with "THH:MM:SS" and a "Z".
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z?)?$"
 # Dates outside the span of nanosecond timestamps are treated as typos.
@@ -57,9 +57,7 @@ def parse_utc_timestamp(value, source_type: DataType = StringType(), what: str =
         return col
     if isinstance(source_type, TimestampType):
         return utc_wall_clock(col)
-    text = F.trim(col)
-    parsed = F.when(text.rlike(AUDIT_TIME_PATTERN),
-                    F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    parsed = F.to_timestamp_ntz(F.trim(col), F.lit(AUDIT_TIME_FORMAT))
     return (F.when(col.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"unparseable {what}: "), col)))
             .otherwise(parsed))

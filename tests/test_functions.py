@@ -28,10 +28,15 @@ def test_strict_timestamp_parse_keeps_utc_wall_clock(spark):
     assert got == [dt.datetime(2011, 3, 28, 15, 0, 44), None]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("text", ["unknown", "2011-02-30 00:00:00 UTC", "2011-03-28", "2011-03-28 15:00:44 CET"])
-def test_strict_timestamp_parse_fails_on_junk(spark, text):
-    with pytest.raises(PySparkException):
-        _one_col(spark, [text]).select(parse_utc_timestamp("v")).collect()
+def test_strict_timestamp_parse_fails_on_junk(spark, text, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            _one_col(spark, [text]).select(parse_utc_timestamp("v")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_lenient_date_parse(spark):
