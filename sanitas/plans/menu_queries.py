@@ -22,7 +22,7 @@ from sanitas.plans import cleaning, menus
 from sanitas.session import work_dir
 from sanitas.sources import schemas
 from sanitas.sources.csv import csv_path, write_csv_tables
-from sanitas.sources.tables import MenuTables, read_menu_tables, read_table
+from sanitas.sources.tables import MenuTables, normalize_missing, read_menu_tables, read_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> MenuTables:
@@ -253,8 +253,16 @@ def filter_two_valued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_between(spark: SparkSession, data_dir: str, low: float = 0.25, high: float = 2.0) -> DataFrame:
-    """Items whose present price lies in the closed range [low, high]."""
-    return _tables(spark, data_dir).menu_item.filter(F.col("price").between(low, high))
+    """Items whose present price lies in the closed range [low, high].
+
+    The range test runs on the stored column, before NaN becomes NULL, so it
+    reaches the Parquet scan as pushed filters (row groups outside the range
+    are skipped); NaN sorts above every number in Spark, so it never passes a
+    finite upper bound.
+    """
+    items = read_table(spark, data_dir, "menu_item", nan_as_null=False)
+    selected = items.filter(F.col("price").between(low, high) & ~F.isnan("price"))
+    return normalize_missing(selected, schemas.PRICE_COLUMNS["menu_item"])
 
 
 def filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
