@@ -18,7 +18,7 @@ from sanitas.functions.values import cap_to_bounds, fill_from, nan_to_null, row_
 from sanitas.operators import audit, spans
 from sanitas.operators.keys import keep_referencing, with_group_size
 from sanitas.operators.repairs import keep_latest
-from sanitas.plans import cleaning, menus
+from sanitas.plans import cleaning, menus, report
 from sanitas.session import work_dir
 from sanitas.sources import schemas
 from sanitas.sources.csv import csv_path, write_csv_tables
@@ -121,11 +121,7 @@ def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_report_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts on the raw tables and on the tables the cleaning job writes."""
-    raw = _tables(spark, data_dir)
-    cleaned = cleaning.clean_tables(spark, raw, work_dir(spark, "clean"))
-    before = menus.violation_counts(raw).withColumnRenamed("violations", "violations_before")
-    after = menus.violation_counts(cleaned).withColumnRenamed("violations", "violations_after")
-    return before.join(after, "check_name").select("check_name", "violations_before", "violations_after")
+    return report.before_after(spark, data_dir, work_dir(spark, "clean"))
 
 
 # ---------------------------------------------------------------- cleaning job
