@@ -27,6 +27,26 @@ def repeated_keys(tables: dict, key: str = "id") -> DataFrame:
     return out
 
 
+def removed_rows(before: DataFrame, after: DataFrame, key: str, chunk_rows: int = 100_000) -> DataFrame:
+    """One row per removed row: for each key value, (rows in ``before``) - (rows in ``after``) copies of it.
+
+    Both sides are counted per key with partial aggregates.  A key that lost
+    many rows is emitted in chunks of at most ``chunk_rows`` rows, and the
+    chunks are spread over tasks before they are expanded, so a key holding a
+    large share of the table is not expanded inside one task.
+    """
+    counted = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    diff = (counted(before, "_before").join(counted(after, "_after"), key, "left")
+            .select(key, (F.col("_before") - F.coalesce(F.col("_after"), F.lit(0))).alias("_removed"))
+            .filter(F.col("_removed") > 0))
+    chunks = (diff.select(key, "_removed",
+                          F.explode(F.sequence(F.lit(0), F.floor((F.col("_removed") - 1) / chunk_rows)))
+                          .alias("_chunk"))
+              .repartition(key, "_chunk"))
+    size = F.least(F.lit(chunk_rows), F.col("_removed") - F.col("_chunk") * chunk_rows)
+    return chunks.select(key, F.explode(F.sequence(F.lit(1), size)).alias("_copy")).select(key)
+
+
 def with_position(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of every row in a total order, without a single-task window.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.parsing import parse_utc_timestamp
 from sanitas.functions.predicates import fails, span_is_valid, within
-from sanitas.operators import checks, repairs, spans
+from sanitas.operators import audit, checks, repairs, spans
 from sanitas.operators.keys import group_sizes, null_safe_match
 from sanitas.sources.tables import MenuTables
 
@@ -328,18 +328,18 @@ def step_counts(t: MenuTables) -> DataFrame:
 def drop_audit(t: MenuTables) -> DataFrame:
     """Every row a cleaning step removes, once per removed row: (step_no, step, table_name, id).
 
-    Per step, ``input ids EXCEPT ALL output ids`` leaves, for each id, as many
-    rows as the step removed.  Spark runs EXCEPT ALL as one aggregate of the
-    tagged union followed by a row replication, so it is distributed and
-    counts repeats exactly.  Step 1 only changes values and keeps every row,
-    so it is not compared.
+    Per step and id, the rows of the step's input minus the rows of its
+    output are listed (``operators.audit.removed_rows``: two partial counts
+    per id, then a chunked expansion that spreads a heavily removed id over
+    tasks).  Step 1 only changes values and keeps every row, so it is not
+    compared.
     """
     s = cleaning_steps(t)
     out = None
     for (no, step, table), before, after in zip(STEPS, step_inputs(t, s), step_outputs(s)):
         if no == 1:
             continue
-        removed = before.select("id").exceptAll(after.select("id")).select(
+        removed = audit.removed_rows(before, after, "id").select(
             F.lit(no).alias("step_no"), F.lit(step).alias("step"), F.lit(table).alias("table_name"), "id")
         out = removed if out is None else out.unionByName(removed)
     return out

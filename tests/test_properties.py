@@ -88,3 +88,11 @@ def test_csv_reader_drops_row_number_column_and_reads_float_ids(spark):
                 "0,10,12.0,1,ps_1,,,u-1\n1,11,NaN,2.0,123,10,20,u-2\n")
     got = read_csv_table(spark, path, schemas.MENU_PAGE).collect()
     assert [tuple(r) for r in got] == [(10, 12, 1, "ps_1", None, None, "u-1"), (11, None, 2, "123", 10, 20, "u-2")]
+
+
+def test_removed_rows_spreads_a_heavily_removed_key(spark):
+    before = spark.createDataFrame([(1,)] * 25 + [(2,)] * 3 + [(3,)], "id long")
+    after = spark.createDataFrame([(1,)] * 2 + [(2,)] * 3, "id long")
+    got = sorted(r["id"] for r in audit.removed_rows(before, after, "id", chunk_rows=4).collect())
+    want = sorted(r["id"] for r in before.exceptAll(after).collect())
+    assert got == want == [1] * 23 + [3]
