@@ -27,7 +27,7 @@ from sanitas.sources.tables import MenuTables, read_menu_tables, table_path
 def _write_and_reread(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def clean_tables(spark: SparkSession, tables: MenuTables, output_dir: str) -> MenuTables:

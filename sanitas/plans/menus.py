@@ -264,21 +264,27 @@ class CleaningSteps(NamedTuple):
     F: DataFrame  # items whose dish was kept
 
 
-def cleaning_steps(t: MenuTables) -> CleaningSteps:
-    """The cleaning job as eight lazy steps, each seeing its predecessor's output.
+def cleaning_steps(t: MenuTables, materialize: bool = False) -> CleaningSteps:
+    """The cleaning job as eight steps, each seeing its predecessor's output.
 
     The dish years and the fill values for missing bounds are both per-dish
     aggregates of the kept items, so they come from one partial aggregate
     over the items joined to their page's menu date.
+
+    With ``materialize`` the tables that several later steps read (kept
+    items, filled dishes, priced items, latest items) are checkpointed to the
+    shared checkpoint folder as they are built, so an audit that compares
+    every step's input and output computes each step once.
     """
+    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
     T = repair_timestamp_order(t.menu_item)
     P = repair_fk_page_menu(t.menu_page, t.menu)
-    I = repair_fk_item_page(T, P)
+    I = keep(repair_fk_item_page(T, P))
     stats = spans.fact_stats(I, spans.page_dates(P, t.menu), value="price")
     D = repair_year_span(t.menu, P, I, t.dish, stats=stats)
-    B = repair_price_bounds(I, D, stats=stats)
-    J = repair_item_price(I, B)
-    K = repair_keep_latest(J)
+    B = keep(repair_price_bounds(I, D, stats=stats))
+    J = keep(repair_item_price(I, B))
+    K = keep(repair_keep_latest(J))
     F_ = repair_fk_item_dish(K, B)
     return CleaningSteps(T, P, I, D, B, J, K, F_)
 
@@ -315,7 +321,7 @@ def step_inputs(t: MenuTables, s: CleaningSteps) -> list:
 
 def step_counts(t: MenuTables) -> DataFrame:
     """Rows left by each cleaning step, in job order (step_no, step, table_name, row_count)."""
-    s = cleaning_steps(t)
+    s = cleaning_steps(t, materialize=True)
     out = None
     for (no, step, table), df in zip(STEPS, step_outputs(s)):
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -334,7 +340,7 @@ def drop_audit(t: MenuTables) -> DataFrame:
     tasks).  Step 1 only changes values and keeps every row, so it is not
     compared.
     """
-    s = cleaning_steps(t)
+    s = cleaning_steps(t, materialize=True)
     out = None
     for (no, step, table), before, after in zip(STEPS, step_inputs(t, s), step_outputs(s)):
         if no == 1:
