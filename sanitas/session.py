@@ -56,7 +56,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, or None when it has none."""
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions expose only the configuration
+        current = None
     if current:
         return current
     return spark.conf.get("spark.checkpoint.dir", None) or None

@@ -48,10 +48,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     groups and are left as they are.  Filters and column pruning still reach
     the scan below the repartition.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < max(2, cores // 2) else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, nan_as_null: bool = True) -> DataFrame:
