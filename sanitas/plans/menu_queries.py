@@ -65,6 +65,11 @@ def check_fk_item_menu_transitive(spark: SparkSession, data_dir: str) -> DataFra
     return menus.items_on_orphan_pages(t.menu_item, t.menu_page, t.menu)
 
 
+def check_duplicate_page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages sharing their (menu_id, page_number) with another page."""
+    return menus.duplicate_page_positions(_tables(spark, data_dir).menu_page)
+
+
 def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes whose stored years are missing, outside 1800-2024 or out of order."""
     return menus.bad_year_range(_tables(spark, data_dir).dish)

@@ -95,6 +95,12 @@ CHECK_FK_ITEM_MENU_TRANSITIVE = """
 SELECT i.id FROM menu_item i JOIN menu_page p ON p.id = i.menu_page_id
 WHERE NOT EXISTS (SELECT 1 FROM menu m WHERE m.id = p.menu_id)"""
 
+CHECK_DUPLICATE_PAGE_NUMBERS = """
+SELECT p.id FROM menu_page p
+JOIN (SELECT menu_id, page_number FROM menu_page WHERE menu_id IS NOT NULL AND page_number IS NOT NULL
+      GROUP BY menu_id, page_number HAVING count(*) > 1) g
+  ON g.menu_id = p.menu_id AND g.page_number = p.page_number"""
+
 CHECK_PRIMARY_KEYS = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, id, count(*) AS copies FROM {t} GROUP BY id HAVING count(*) > 1"
     for t in ("menu", "menu_page", "menu_item", "dish"))

@@ -81,6 +81,20 @@ def items_on_orphan_pages(items: DataFrame, pages: DataFrame, menus: DataFrame)
                                          menus, "id").select("id")
 
 
+PAGE_POSITION = ("menu_id", "page_number")
+
+
+def duplicate_page_positions(pages: DataFrame) -> DataFrame:
+    """Pages that claim the same position (menu_id, page_number) as another page.
+
+    Two scans filed as the same page of one menu mean one of them is
+    misfiled or a repeated upload.  Pages with a missing menu or page number
+    claim no position and are not compared.
+    """
+    positioned = pages.filter(F.col("menu_id").isNotNull() & F.col("page_number").isNotNull())
+    return checks.duplicate_key_rows(positioned, PAGE_POSITION).select("id")
+
+
 def bad_prices(items: DataFrame, dishes: DataFrame) -> DataFrame:
     return checks.out_of_bounds_rows(items, "dish_id", "price", dishes, "id",
                                      "lowest_price", "highest_price").select("id")

@@ -23,7 +23,8 @@ def plan_of(df) -> str:
 PLANNED = [mq.violation_report, mq.violation_ids_by_check, mq.item_violation_flags, mq.dish_violation_flags,
            mq.cleaning_step_counts, mq.cleaning_drop_audit, mq.repair_item_price, mq.repair_keep_latest,
            mq.dish_date_span, mq.window_group_extremes, mq.window_flag_duplicates, mq.window_last_per_key,
-           mq.join_inner, mq.join_anti, qq.approx_price_quantiles_per_dish, qq.approx_distinct_dishes_per_year]
+           mq.join_inner, mq.join_anti, mq.check_duplicate_page_numbers, qq.approx_price_quantiles_per_dish,
+           qq.approx_distinct_dishes_per_year, qq.check_price_outliers]
 
 
 @pytest.mark.parametrize("query", PLANNED, ids=lambda q: q.__name__)
