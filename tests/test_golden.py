@@ -121,3 +121,21 @@ def test_keep_latest_null_time_wins_then_highest_id(spark):
                                "id long, dish_id long, menu_page_id long, updated_at timestamp_ntz")
     kept = sorted(r["id"] for r in menus.repair_keep_latest(df).collect())
     assert kept == [2, 4, 6]
+
+
+def test_repeated_cleaning_stops_when_stable(spark, golden, tmp_path):
+    # Without dish 3 (inverted bounds flip its item prices every round) the job settles: round 2
+    # fills dish 4's missing low bound from the price round 1 imputed for item 108, round 3 changes nothing.
+    stable = golden._replace(dish=golden.dish.filter("id != 3"))
+    out = cleaning.clean_repeatedly(spark, stable, str(tmp_path / "stable"), max_rounds=10)
+    assert {r["rounds"] for r in out.collect()} == {3}
+    once = cleaning.clean_tables(spark, stable, str(tmp_path / "once")).menu_item
+    assert sorted(map(tuple, out.drop("rounds").collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
+    out = cleaning.clean_repeatedly(spark, golden, str(tmp_path / "flip"), max_rounds=3)
+    prices = {r["id"]: r["price"] for r in out.collect()}
+    assert {r["rounds"] for r in out.collect()} == {3}
+    # Dish 3 has bounds [5, 3]: each round moves items 107 and 118 to the other bound.
+    assert (prices[107], prices[118]) == (5.0, 3.0)
