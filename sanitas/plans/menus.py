@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from sanitas.functions.parsing import parse_utc_timestamp
 from sanitas.functions.predicates import fails, span_is_valid, within
@@ -41,9 +42,8 @@ CHECK_NAMES = ("check_duplicate_keys", "check_timestamp_order", "check_fk_page_m
 
 def parsed_times(items: DataFrame) -> DataFrame:
     """Items with created_at and updated_at as UTC timestamp_ntz (strict: bad text fails the job)."""
-    types = dict(items.dtypes)
     schema = {f.name: f.dataType for f in items.schema.fields}
-    if types.get("created_at") == "timestamp_ntz" and types.get("updated_at") == "timestamp_ntz":
+    if all(isinstance(schema[c], TimestampNTZType) for c in ("created_at", "updated_at")):
         return items
     return items.withColumns({c: parse_utc_timestamp(c, schema[c]) for c in ("created_at", "updated_at")})
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sanitas.plans import cleaning, menus
 from sanitas.sources.tables import MenuTables
