@@ -158,22 +158,26 @@ def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame) -> DataFra
         (F.col("_dish_key").isNotNull() & ~within("price", "_low", "_high")).alias("price_out_of_bounds"))
 
 
+# Item-level checks of the report and the flag of ``item_flags`` that marks each.
+ITEM_CHECK_FLAGS = (("check_duplicate_keys", "duplicate_pair"), ("check_timestamp_order", "bad_time_order"),
+                    ("check_fk_item_page", "orphan_page"), ("check_fk_item_dish", "orphan_dish"),
+                    ("check_price_bounds", "price_out_of_bounds"))
+
+
 def violations_by_check(t: MenuTables) -> DataFrame:
-    """Every violation of the seven checks as (check_name, id), repeats kept."""
-    parts = [
-        ("check_duplicate_keys", duplicate_pairs(t.menu_item)),
-        ("check_timestamp_order", bad_time_order(t.menu_item)),
-        ("check_fk_page_menu", orphan_pages(t.menu_page, t.menu)),
-        ("check_fk_item_page", orphan_item_pages(t.menu_item, t.menu_page)),
-        ("check_fk_item_dish", orphan_item_dishes(t.menu_item, t.dish)),
-        ("check_year_span", bad_year_span(t)),
-        ("check_price_bounds", bad_prices(t.menu_item, t.dish)),
-    ]
-    out = None
-    for name, ids in parts:
-        tagged = ids.select(F.lit(name).alias("check_name"), F.col("id"))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+    """Every violation of the seven checks as (check_name, id), repeats kept.
+
+    The five item-level checks come from one pass over ``item_flags``: each
+    item row yields one row per flag it raises.
+    """
+    flags = item_flags(t.menu_item, t.menu_page, t.dish)
+    raised = F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag in ITEM_CHECK_FLAGS])
+    item_rows = (flags.select(F.explode(raised).alias("check_name"), "id")
+                 .filter(F.col("check_name").isNotNull()))
+    tag = lambda name, ids: ids.select(F.lit(name).alias("check_name"), F.col("id"))
+    return (item_rows
+            .unionByName(tag("check_fk_page_menu", orphan_pages(t.menu_page, t.menu)))
+            .unionByName(tag("check_year_span", bad_year_span(t))))
 
 
 def violation_counts(t: MenuTables) -> DataFrame:
