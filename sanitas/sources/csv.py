@@ -59,7 +59,7 @@ def _typed(text, name: str, dtype):
     return text.cast(dtype)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read one CSV file or folder into ``schema``.
 
     Every field is read as text first; an unnamed row-number column is
