@@ -73,15 +73,28 @@ def with_position(spark: SparkSession, df: DataFrame, order: list[Column], name:
             .drop("_row_id", "_part", "_offset"))
 
 
+def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Row groups whose multiplicities differ between ``a`` and ``b`` (NULL equals NULL)."""
+    cols = sorted(a.columns)
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0)
+
+
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
 
     One aggregate over the tagged union: a row group whose tags do not sum
     to zero occurs more often on one side.  NULL equals NULL.
     """
-    if sorted(a.columns) != sorted(b.columns):
-        return False
-    cols = sorted(a.columns)
-    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0)
-    return diff.isEmpty()
+    return multisets_equal([(a, b)])
+
+
+def multisets_equal(pairs) -> bool:
+    """True when every (a, b) pair holds equal multisets of rows; one Spark job for all pairs."""
+    differences = None
+    for a, b in pairs:
+        if sorted(a.columns) != sorted(b.columns):
+            return False
+        diff = _multiset_difference(a, b).select(F.lit(1).alias("_differs"))
+        differences = diff if differences is None else differences.unionByName(diff)
+    return differences is None or differences.isEmpty()

@@ -73,16 +73,14 @@ def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, m
     dishes equal its inputs as multisets of rows, or after ``max_rounds``
     (prices on inverted bounds flip every round, so the limit can be
     reached).  Returns the last round's items with ``rounds`` on every row.
-    Only one boolean per table and round reaches the driver.
+    Only one boolean per round reaches the driver.
     """
     current, rounds = tables, 0
     for rounds in range(1, max_rounds + 1):
         cleaned = clean_tables(spark, current, f"{output_dir.rstrip('/')}/round={rounds}")
-        stable = rounds > 1 and all(
-            audit.multiset_equal(before, after)
-            for before, after in ((current.menu_page, cleaned.menu_page),
-                                  (current.menu_item, cleaned.menu_item),
-                                  (current.dish, cleaned.dish)))
+        stable = rounds > 1 and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
+                                                       (current.menu_item, cleaned.menu_item),
+                                                       (current.dish, cleaned.dish)])
         current = cleaned
         if stable:
             break
