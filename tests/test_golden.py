@@ -138,3 +138,11 @@ def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
     assert {r["rounds"] for r in out.collect()} == {3}
     # Dish 3 has bounds [5, 3]: each round moves items 107 and 118 to the other bound.
     assert (prices[107], prices[118]) == (5.0, 3.0)
+
+
+def test_cleaning_empty_tables(spark, golden, tmp_path):
+    empty = MenuTables(*(df.limit(0) for df in golden))
+    cleaned = cleaning.clean_tables(spark, empty, str(tmp_path / "empty"))
+    assert all(df.count() == 0 for df in cleaned)
+    assert menus.step_counts(empty).filter("row_count != 0").isEmpty()
+    assert menus.drop_audit(empty).isEmpty()
