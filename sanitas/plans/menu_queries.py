@@ -164,40 +164,48 @@ def clean_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 10)
 # ---------------------------------------------------------------- repairs, one at a time
 
 def repair_timestamp_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with parsed audit times; a creation time after the update time (or a missing one) moves the update time."""
     return menus.repair_timestamp_order(_tables(spark, data_dir).menu_item)
 
 
 def repair_fk_page_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose menu exists."""
     t = _tables(spark, data_dir)
     return menus.repair_fk_page_menu(t.menu_page, t.menu)
 
 
 def repair_fk_item_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose page exists."""
     t = _tables(spark, data_dir)
     return menus.repair_fk_item_page(t.menu_item, t.menu_page)
 
 
 def repair_fk_item_dish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose dish exists."""
     t = _tables(spark, data_dir)
     return menus.repair_fk_item_dish(t.menu_item, t.dish)
 
 
 def repair_year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes with their years overwritten from their dated menus; dishes on no dated menu dropped."""
     t = _tables(spark, data_dir)
     return menus.repair_year_span(t.menu, t.menu_page, t.menu_item, t.dish)
 
 
 def repair_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes with missing price bounds filled from their items' prices; dishes left with no bound dropped."""
     t = _tables(spark, data_dir)
     return menus.repair_price_bounds(t.menu_item, t.dish)
 
 
 def repair_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with missing prices imputed from completed bounds and out-of-range prices capped."""
     t = _tables(spark, data_dir)
     return menus.repair_item_price(t.menu_item, t.dish)
 
 
 def repair_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-updated item per (dish_id, menu_page_id)."""
     return menus.repair_keep_latest(_tables(spark, data_dir).menu_item)
 
 
@@ -237,14 +245,17 @@ def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item key, reference and price columns."""
     return _tables(spark, data_dir).menu_item.select("id", "dish_id", "menu_page_id", "price")
 
 
 def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items without the high_price column."""
     return _tables(spark, data_dir).menu_item.drop("high_price")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menus with id and date renamed to menu_id and menu_date."""
     return _tables(spark, data_dir).menu.withColumnsRenamed({"id": "menu_id", "date": "menu_date"})
 
 
@@ -368,23 +379,28 @@ def union_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scalar functions
 
 def parse_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item audit times parsed strictly into UTC timestamp_ntz."""
     items = menus.parsed_times(_tables(spark, data_dir).menu_item)
     return items.select("id", "created_at", "updated_at")
 
 
 def parse_menu_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu dates parsed leniently (junk and implausible dates give NULL)."""
     return _tables(spark, data_dir).menu.select("id", parse_date_lenient("date").alias("menu_date"))
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year of each menu's leniently parsed date."""
     return _tables(spark, data_dir).menu.select("id", F.year(parse_date_lenient("date")).alias("menu_year"))
 
 
 def cast_int_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page scan ids as integers where they are integer text, else NULL."""
     return _tables(spark, data_dir).menu_page.select("id", to_long_lenient("image_id").alias("image_number"))
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish years as bigint and bounds as double; a value that does not convert exactly fails the job."""
     dish = read_table(spark, data_dir, "dish", nan_as_null=False)
     types = dict(dish.dtypes)
     return dish.select(
@@ -394,17 +410,20 @@ def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish years with a missing side filled from the other."""
     dish = _tables(spark, data_dir).dish
     return dish.select("id", fill_from("first_appeared", "last_appeared").alias("first_appeared"),
                        fill_from("last_appeared", "first_appeared").alias("last_appeared"))
 
 
 def row_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dish, the lesser and greater of its present price bounds."""
     dish = _tables(spark, data_dir).dish
     return dish.select("id", row_min("lowest_price", "highest_price").alias("low_bound"),
                        row_max("lowest_price", "highest_price").alias("high_bound"))
 
 
 def dish_mid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dish, the mean of its present price bounds."""
     dish = _tables(spark, data_dir).dish
     return dish.select("id", row_mean("lowest_price", "highest_price").alias("mid_price"))
