@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 
 
 def parent_keys(parent: DataFrame, key: str, alias: str) -> DataFrame:
-    """The parent's key column alone, renamed so it cannot clash with the child's columns."""
-    return parent.select(F.col(key).alias(alias))
+    """The parent's distinct key values, renamed so they cannot clash with the child's columns.
+
+    Distinct is a partial aggregate whose shuffle the join then reuses, so it
+    costs no extra exchange; when the "parent" side repeats keys (items named
+    as the referring side of a dish, say) it collapses a hot key to one row
+    per task before the shuffle instead of sending all its rows to one task.
+    """
+    return parent.select(F.col(key).alias(alias)).distinct()
 
 
 def keep_referencing(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:

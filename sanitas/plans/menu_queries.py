@@ -16,7 +16,7 @@ from sanitas.functions.parsing import cast_exact, parse_date_lenient, to_long_le
 from sanitas.functions.predicates import fails, holds
 from sanitas.functions.values import cap_to_bounds, fill_from, nan_to_null, row_max, row_mean, row_min
 from sanitas.operators import audit, spans
-from sanitas.operators.keys import keep_referencing, with_group_size
+from sanitas.operators.keys import drop_referencing, keep_referencing, with_group_size
 from sanitas.operators.repairs import keep_latest
 from sanitas.plans import cleaning, menus, report
 from sanitas.session import work_dir
@@ -317,8 +317,7 @@ def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes that no item refers to."""
     t = _tables(spark, data_dir)
-    refs = t.menu_item.select(F.col("dish_id").alias("_ref"))
-    return t.dish.join(refs, t.dish["id"] == refs["_ref"], "left_anti")
+    return drop_referencing(t.dish, "id", t.menu_item, "dish_id")
 
 
 def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
