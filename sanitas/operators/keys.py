@@ -18,26 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parent_keys(parent: DataFrame, key: str, alias: str) -> DataFrame:
-    """The parent's distinct key values, renamed so they cannot clash with the child's columns.
-
-    Distinct is a partial aggregate whose shuffle the join then reuses, so it
-    costs no extra exchange; when the "parent" side repeats keys (items named
-    as the referring side of a dish, say) it collapses a hot key to one row
-    per task before the shuffle instead of sending all its rows to one task.
+def parent_keys(parent: DataFrame, key: str, alias: str, repeated: bool = False) -> DataFrame:
+    """The parent's key column alone, renamed so it cannot clash with the child's columns.
+
+    With ``repeated`` (the referenced side repeats its keys, as items do when
+    pages or dishes are checked against them) the keys are made distinct
+    first: a partial aggregate whose shuffle the join reuses, which collapses
+    a hot key to one row per task instead of sending all its rows to one
+    task.  Tables whose keys are unique skip that step.
     """
-    return parent.select(F.col(key).alias(alias)).distinct()
+    keys = parent.select(F.col(key).alias(alias))
+    return keys.distinct() if repeated else keys
 
 
-def keep_referencing(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def keep_referencing(child: DataFrame, fk: str, parent: DataFrame, pk: str, repeated: bool = False) -> DataFrame:
     """Rows of ``child`` whose ``fk`` equals some ``parent.pk`` (semi join); NULL matches nothing."""
-    keys = parent_keys(parent, pk, "_parent_key")
+    keys = parent_keys(parent, pk, "_parent_key", repeated)
     return child.join(keys, child[fk] == keys["_parent_key"], "left_semi")
 
 
-def drop_referencing(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def drop_referencing(child: DataFrame, fk: str, parent: DataFrame, pk: str, repeated: bool = False) -> DataFrame:
     """Rows of ``child`` whose ``fk`` equals no ``parent.pk`` (anti join); a NULL ``fk`` is kept."""
-    keys = parent_keys(parent, pk, "_parent_key")
+    keys = parent_keys(parent, pk, "_parent_key", repeated)
     return child.join(keys, child[fk] == keys["_parent_key"], "left_anti")
 
 

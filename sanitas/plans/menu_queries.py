@@ -311,13 +311,13 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that carry at least one item."""
     t = _tables(spark, data_dir)
-    return keep_referencing(t.menu_page, "id", t.menu_item, "menu_page_id")
+    return keep_referencing(t.menu_page, "id", t.menu_item, "menu_page_id", repeated=True)
 
 
 def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes that no item refers to."""
     t = _tables(spark, data_dir)
-    return drop_referencing(t.dish, "id", t.menu_item, "dish_id")
+    return drop_referencing(t.dish, "id", t.menu_item, "dish_id", repeated=True)
 
 
 def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
