@@ -146,3 +146,14 @@ def test_cleaning_empty_tables(spark, golden, tmp_path):
     assert all(df.count() == 0 for df in cleaned)
     assert menus.step_counts(empty).filter("row_count != 0").isEmpty()
     assert menus.drop_audit(empty).isEmpty()
+
+
+def test_rerun_into_the_same_folder_replaces_the_tables(spark, golden, tmp_path):
+    from sanitas.operators.audit import multisets_equal
+    from sanitas.sources.tables import table_path
+    folder = str(tmp_path / "out")
+    first = [df.collect() for df in cleaning.clean_tables(spark, golden, folder)]
+    again = cleaning.clean_tables(spark, golden, folder)
+    assert [sorted(map(tuple, df.collect())) for df in again] == [sorted(map(tuple, rows)) for rows in first]
+    stored = spark.read.parquet(table_path(folder, "menu_item"))
+    assert multisets_equal([(stored, again.menu_item)])
