@@ -37,6 +37,9 @@ def normalize_missing(df: DataFrame, columns) -> DataFrame:
 
 # Tables that grow fastest and feed most shuffles; their scans are spread over the cores.
 FACT_TABLES = ("menu_item",)
+# Only scans with fewer splits than this are spread: a handful of row groups is cheap to
+# reshuffle, while a large table on a large cluster is never moved for it.
+SPREAD_BELOW_SPLITS = 4
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     A Parquet row group is the smallest unit a scan splits, so a table
     delivered as one or two large row groups would otherwise be read, parsed
-    and pre-aggregated by one or two tasks.  Large tables arrive in many row
-    groups and are left as they are.  Filters and column pruning still reach
+    and pre-aggregated by one or two tasks.  Only scans of fewer than
+    ``SPREAD_BELOW_SPLITS`` splits are spread, so large tables are never
+    reshuffled for this.  Filters and column pruning still reach
     the scan below the repartition.
     """
     try:
@@ -53,7 +57,8 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without a local SparkContext (Spark Connect) leave the scan as it is
         return df
-    return df.repartition(cores) if splits < max(2, cores // 2) else df
+    few = min(SPREAD_BELOW_SPLITS, max(2, cores // 2))
+    return df.repartition(min(cores, 16 * SPREAD_BELOW_SPLITS)) if splits < few else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, nan_as_null: bool = True) -> DataFrame:
