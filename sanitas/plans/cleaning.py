@@ -67,9 +67,11 @@ if __name__ == "__main__":
 def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, max_rounds: int = 10) -> DataFrame:
     """Run the cleaning job on its own output until pages, items and dishes stop changing.
 
-    Round ``r`` writes its four tables below ``output_dir/round=r`` and the
-    next round reads them back, so each round's plan starts from committed
-    tables.  The loop stops after the first round whose pages, items and
+    Round ``r`` writes its four tables below ``output_dir/slot=<r mod 2>``
+    and the next round reads them back, so each round's plan starts from
+    committed tables while at most two rounds of tables are kept (a round
+    overwrites the tables of the round before its input, which nothing reads
+    any more).  The loop stops after the first round whose pages, items and
     dishes equal its inputs as multisets of rows, or after ``max_rounds``
     (prices on inverted bounds flip every round, so the limit can be
     reached).  Returns the last round's items with ``rounds`` on every row.
@@ -77,7 +79,7 @@ def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, m
     """
     current, rounds = tables, 0
     for rounds in range(1, max_rounds + 1):
-        cleaned = clean_tables(spark, current, f"{output_dir.rstrip('/')}/round={rounds}")
+        cleaned = clean_tables(spark, current, f"{output_dir.rstrip('/')}/slot={rounds % 2}")
         stable = rounds > 1 and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
                                                        (current.menu_item, cleaned.menu_item),
                                                        (current.dish, cleaned.dish)])
