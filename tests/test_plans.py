@@ -55,3 +55,26 @@ def test_literal_filters_reach_the_scan(spark, sf0001):
 def test_keep_latest_reduces_before_the_shuffle(spark, sf0001):
     plan = plan_of(mq.repair_keep_latest(spark, sf0001))
     assert "partial_max" in plan
+
+
+def test_cleaning_job_shuffles_items_three_times_without_broadcasts(spark, sf0001):
+    """With every join planned as a sort-merge join (as for large tables), the final items
+    are shuffled by page, by dish and by the packed (dish, page) key, and no more."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        t = read_menu_tables(spark, sf0001)
+        s = menus.cleaning_steps(t)
+        plan = plan_of(menus.cleaned_items(s.I, s.B))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    top = plan[:plan.index("\n\n\n")]
+    details = plan.split("\n\n")
+    # Exchanges that move item rows: whole rows (they carry the position columns) or the
+    # per-task latest rows of keep-latest (they carry its packed grouping key).
+    item_shuffles = [d for d in details if d.lstrip().startswith("(") and "Exchange" in d.splitlines()[0]
+                     and "hashpartitioning" in d and ("xpos" in d or "_groupingexpression" in d)]
+    assert "BroadcastHashJoin" not in top
+    assert top.count("SortMergeJoin") >= 3
+    assert len(item_shuffles) == 3
