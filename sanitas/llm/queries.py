@@ -6,10 +6,10 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm import hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk, wordpiece
+from sanitas.llm import hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk, toxicity, wordpiece
 from sanitas.llm.common import table
 
 # Sites to keep out or to keep, whatever their reputation: (verdict, host/path).
@@ -100,3 +100,24 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = near_duplicates.group(spark, table(spark, data_dir, "documents"), words=3, percent=85)
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                           (F.col("id") == F.col("component")).alias("kept"))
+
+
+TOXIC_FROM = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, chosen by their id, whose labels are kept for testing."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Classifier:
+    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.fit(spark, docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    scores = toxicity.score(docs, toxicity_classifier(spark, docs, data_dir))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
