@@ -120,7 +120,8 @@ def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))).alias("in_block"))
     begins = F.greatest(F.col("start") - F.col("in_block") * block_words, F.lit(0))
     ends = F.least(end - F.col("in_block") * block_words, F.lit(block_words))
-    slots = schedule(plan, block_words).withColumnRenamed("source", "of")
+    # The schedule grows with the corpus, though the table it is made from is small; it must not be broadcast.
+    slots = schedule(plan, block_words).withColumnRenamed("source", "of").hint("merge")
     taken = (cut.withColumn("begins", begins).withColumn("ends", ends)
              .join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("in_block") == F.col("block")), "left")
              .withColumn("words", F.coalesce(
