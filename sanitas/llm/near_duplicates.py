@@ -8,8 +8,9 @@ similar enough are then confirmed on the full sets.
 
 Texts with equal sets are one class from the start, and a class is represented
 by its smallest id.  Within a band's bucket, members are compared with a centre
-first; only members that are still in different groups are compared with each
-other.  So large groups of copies take about as many comparisons as members.
+first.  Members that stay apart are compared with each other in small buckets,
+and in large ones only if they share something that the centre lacks.  So large
+groups of copies take about as many comparisons as members.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from sanitas.llm.components import connected
 BANDS, ROWS = 30, 5
 KEPT_BITS, KEPT = 4, 128  # of each of the first KEPT minima
 MARGIN = 0.17  # five standard deviations of the estimate from KEPT minima
-CENTRE_ROUNDS = 2
+SMALL_BUCKET = 32  # members that are compared with each other; larger buckets go by their centre
+MOST_BROADCAST_IDS = 5_000_000  # 40 MB
 
 PROFILE = "id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
@@ -113,6 +115,15 @@ def estimated_similarity(a, b):
     return (1 - unequal / KEPT - chance) / (1 - chance)
 
 
+def _full_sets(spark: SparkSession, ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """id and shingles of the texts that ``ids`` names."""
+    needed = stored(spark, ids.distinct(), "needed-ids")
+    # A short list goes to the texts; a long one makes them move.
+    needed = F.broadcast(needed) if needed.count() <= MOST_BROADCAST_IDS else needed.hint("merge")
+    return stored(spark, map_rows(texts.join(needed, "id", "semi").select("id", "text"), _sets(words),
+                                  "id long, shingles array<long>"), "shingle-sets")
+
+
 def _confirmed(spark: SparkSession, pairs: DataFrame, representatives: DataFrame, texts: DataFrame, words: int,
                percent: int) -> DataFrame:
     """Of ``pairs`` (a, b), those whose full sets are similar enough."""
@@ -122,15 +133,43 @@ def _confirmed(spark: SparkSession, pairs: DataFrame, representatives: DataFrame
                     .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                     .where(estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - MARGIN)
                     .select("a", "b"), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(spark, map_rows(texts.join(needed, "id", "semi").select("id", "text"), _sets(words),
-                                  "id long, shingles array<long>"), "shingle-sets")
+    sets = _full_sets(spark, likely.select(F.explode(F.array("a", "b")).alias("id")), texts, words)
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("shared", shared).where(
         100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
 
 
+def _pairs_around_centres(spark: SparkSession, members: DataFrame, texts: DataFrame, words: int,
+                          percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, component, centre) that can be similar enough and are in different components.
+
+    Two members share at most what both share with their centre, unless they
+    have a shingle in common that the centre lacks.  So pairs come from such
+    shingles, and from those few members that are short enough for their part
+    of the centre to suffice.  No such pair is missed, and members that each
+    differ from the centre in their own way are never compared.
+    """
+    ids = members.select(F.explode(F.array("id", "centre")).alias("id"))
+    sets = _full_sets(spark, ids, texts, words)
+    near = stored(spark, members.join(sets.toDF("id", "own"), "id").join(sets.toDF("centre", "central"), "centre").select(
+        "id", "component", "centre", F.size("own").alias("n"), F.size(F.array_intersect("own", "central")).alias("common"),
+        F.array_except("own", "central").alias("fresh")), "around-centres")
+    second = lambda df: df.withColumnsRenamed({c: f"{c}_b" for c in ("id", "component", "n", "common")})
+
+    fresh = near.select("id", "component", "centre", F.explode("fresh").alias("shingle"))
+    sharing = fresh.join(second(fresh), ["centre", "shingle"]).where("id < id_b and component != component_b")
+
+    size_class = lambda n: F.floor(F.log(n) * 50)
+    most = F.floor((100 + percent) * F.col("common") / percent) - F.col("n")
+    fewest = F.ceil(F.col("n") * percent / 100)
+    short = near.where(most >= fewest).select("*", F.explode(F.sequence(size_class(fewest), size_class(most))).alias("class"))
+    within = short.join(second(near.withColumn("class", size_class(F.col("n"))).drop("fresh")), ["centre", "class"]).where(
+        f"component != component_b and {100 + percent} * least(common, common_b) >= {percent} * (n + n_b)")
+    ordered = lambda df: df.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+    return ordered(sharing).unionAll(ordered(within))
+
+
 def group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
           percent: int = 80) -> DataFrame:
     """One row per input row: id, n_shingles, component (the smallest id its links reach, itself included).
@@ -146,31 +185,29 @@ def group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col
     representatives = profiles.join(classes.select(F.col("first").alias("id")), "id", "semi")
 
     banded = representatives.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(spark, banded.join(shared, "band"), "band-members")
-
-    links, groups = None, members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
-    for attempt in range(CENTRE_ROUNDS + 1):
-        placed = members.join(groups, members.id == groups.node).select("band", "id", "component")
-        buckets = placed.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64(F.lit(attempt), "id"), "id", "component")).alias("centre"),
-            F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        if attempt < CENTRE_ROUNDS:
-            pairs = placed.join(buckets.select("band", "centre"), "band").where("component != centre.component") \
-                          .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        else:
-            # What is still apart is compared throughout, but for members of a bucket's common group.
-            open_members = stored(spark, placed.join(buckets.select("band", F.col("centre.component").alias("common")),
-                                                     "band"), "open-members")
-            others = open_members.where("component != common").select(
-                "band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            pairs = open_members.join(others, "band").where("component != other_component") \
-                                .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        found = _confirmed(spark, pairs, representatives, texts, words, percent)
-        links = stored(spark, found if links is None else links.unionAll(found), "similar-pairs")
-        linked = connected(spark, links)
-        groups = stored(spark, members.select(F.col("id").alias("node")).distinct().join(linked, "node", "left")
-                        .select("node", F.coalesce("component", "node").alias("component")), "groups")
+    # The text that most others were made from shares the most bands with them, and becomes the centre.
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    members = stored(spark, members.join(reach, "id"), "ranked-members")
+    centres = members.groupBy("band").agg(F.max_by("id", F.struct("reach", "id")).alias("centre"))
+    members = stored(spark, members.drop("reach").join(centres, "band"), "centred-members")
+
+    pairs = members.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+    links = stored(spark, _confirmed(spark, pairs, representatives, texts, words, percent), "similar-pairs")
+    placed = members.join(connected(spark, links), F.col("id") == F.col("node"), "left") \
+                    .withColumn("component", F.coalesce("component", "id")).drop("node")
+    apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+                  .where("least < most").select("band")
+    left = stored(spark, placed.join(apart, "band"), "apart-members")
+    small = left.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = small.join(other, "band").where("id < other and component != other_component") \
+                 .select(F.col("id").alias("a"), F.col("other").alias("b"))
+    large = left.where(F.col("n") > SMALL_BUCKET).select("id", "component", "centre").distinct()
+    pairs = pairs.unionAll(_pairs_around_centres(spark, large, texts, words, percent))
+    links = links.unionAll(_confirmed(spark, pairs, representatives, texts, words, percent))
+    groups = connected(spark, links)
 
     grouped = classes.join(groups, F.col("first") == F.col("node"), "left") \
                      .select("set_a", "set_b", F.coalesce("component", "first").alias("component"), "first", "copies") \
