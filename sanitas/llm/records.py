@@ -20,6 +20,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -69,7 +70,7 @@ def _encoder(tokenizer_file: str) -> tuple[Remembered, np.dtype]:
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes()
+        return [array(kind.char, e.ids).tobytes()
                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return Remembered(encode), kind

@@ -16,7 +16,7 @@ class Remembered(dict):
     number of different words.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], most: int = 600_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], most: int = 1_000_000):
         super().__init__()
         self.compute, self.most = compute, most
 
