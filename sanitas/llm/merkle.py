@@ -101,7 +101,9 @@ def map_neighbours(spark: SparkSession, docs: DataFrame, fn: Callable[[list[tupl
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
-    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="value", outputCol="range")
+    # The bounds are distinct, also where all rows share an id or there are none.
+    bounds = [-float("inf"), *(cuts or [0.0]), float("inf")]
+    ranges = Bucketizer(splits=bounds, inputCol="value", outputCol="range")
     ranged = ranges.transform(rows.withColumn("value", F.col("id").cast("double"))).drop("value")
     # One id per range reaches the driver.
     firsts = sorted(ranged.groupBy("range").agg(F.max("id").alias("first")).collect())

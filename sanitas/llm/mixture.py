@@ -124,8 +124,9 @@ def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     slots = schedule(plan, block_words).withColumnRenamed("source", "of").hint("merge")
     taken = (cut.withColumn("begins", begins).withColumn("ends", ends)
              .join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("in_block") == F.col("block")), "left")
-             .withColumn("words", F.coalesce(
-                 F.greatest(F.least("ends", "quota") - F.col("begins"), F.lit(0)), F.lit(0))))
+             # Blocks without a slot are not taken; least() would pass over their missing quota.
+             .withColumn("words", F.when(F.col("quota").isNotNull(), F.greatest(
+                 F.least("ends", "quota") - F.col("begins"), F.lit(0))).otherwise(0)))
     pieces = taken.where("words > 0").select(
         "position", "id", (F.col("in_block") * block_words + F.col("begins") - F.col("start")).alias("first_word"),
         "words")
