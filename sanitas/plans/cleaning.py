@@ -15,6 +15,8 @@ costs only the tasks of the stage that was running.
 from __future__ import annotations
 
 import argparse
+import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,13 @@ def clean_tables(spark: SparkSession, tables: MenuTables, output_dir: str) -> Me
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> MenuTables:
-    """Read the four tables from ``input_dir``, clean them, write them to ``output_dir``."""
+    """Read the four tables from ``input_dir``, clean them, write them to ``output_dir``.
+
+    Fails before anything is written if one folder is, or lies inside, the other.
+    """
+    source, target = (f"{posixpath.normpath(re.sub('^file:/+', '/', d))}/" for d in (input_dir, output_dir))
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError(f"the output folder {output_dir} overlaps the input folder {input_dir}")
     return clean_tables(spark, read_menu_tables(spark, input_dir), output_dir)
 
 
@@ -80,7 +88,7 @@ def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, m
     current, rounds = tables, 0
     for rounds in range(1, max_rounds + 1):
         cleaned = clean_tables(spark, current, f"{output_dir.rstrip('/')}/slot={rounds % 2}")
-        stable = rounds > 1 and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
+        stable = current.menu_item.dtypes == cleaned.menu_item.dtypes and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
                                                        (current.menu_item, cleaned.menu_item),
                                                        (current.dish, cleaned.dish)])
         current = cleaned

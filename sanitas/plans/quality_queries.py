@@ -29,23 +29,24 @@ def approx_price_quantiles_per_dish(spark: SparkSession, data_dir: str) -> DataF
     return price_quantiles(read_menu_tables(spark, data_dir).menu_item)
 
 
-def price_outliers(items: DataFrame, factor: float = 10.0, min_prices: int = 5) -> DataFrame:
+def price_outliers(items: DataFrame, factor: float = 10.0) -> DataFrame:
     """Items whose price is at least ``factor`` times above or below the median price of their dish.
 
     Catches transcription typos (a misplaced decimal point makes a price 100
-    times too high; a 0 stands for a missing price).  Only dishes with at
-    least ``min_prices`` present prices are judged.  The median is the
+    times too high; a 0 stands for a missing price).  Every dish is judged;
+    ``n_prices`` says on how many prices its median rests.  Where that median
+    is 0, every positive price is listed, without a ratio.  The median is the
     approximate percentile of ``price_quantiles``, a partial aggregate, and
     is joined back to the items.
     """
-    medians = sketches.group_quantiles(items, "dish_id", "price", {"dish_median": 0.5}, count_name="_n")
-    medians = medians.filter(F.col("_n") >= min_prices).select(F.col("dish_id").alias("_dish"), "dish_median")
+    medians = sketches.group_quantiles(items, "dish_id", "price", {"dish_median": 0.5}, count_name="n_prices")
+    medians = medians.select(F.col("dish_id").alias("_dish"), "dish_median", "n_prices")
     priced = items.filter(is_present("price"))
     paired = priced.join(medians, priced["dish_id"] == medians["_dish"])
     ratio = F.when(F.col("dish_median") > 0, F.col("price") / F.col("dish_median"))
-    outlying = (ratio >= factor) | (ratio <= 1 / factor) | ((F.col("dish_median") > 0) & (F.col("price") == 0))
+    outlying = F.when(F.col("dish_median") > 0, (ratio >= factor) | (ratio <= 1 / factor)).otherwise(F.col("price") > 0)
     return (paired.withColumn("ratio", ratio).filter(F.coalesce(outlying, F.lit(False)))
-            .select("id", "dish_id", "price", "dish_median", "ratio"))
+            .select("id", "dish_id", "price", "dish_median", "ratio", "n_prices"))
 
 
 def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

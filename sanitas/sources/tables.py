@@ -35,38 +35,10 @@ def normalize_missing(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in present}) if present else df
 
 
-# Tables that grow fastest and feed most shuffles; their scans are spread over the cores.
-FACT_TABLES = ("menu_item",)
-# Only scans with fewer splits than this are spread: a handful of row groups is cheap to
-# reshuffle, while a large table on a large cluster is never moved for it.
-SPREAD_BELOW_SPLITS = 4
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
-
-    A Parquet row group is the smallest unit a scan splits, so a table
-    delivered as one or two large row groups would otherwise be read, parsed
-    and pre-aggregated by one or two tasks.  Only scans of fewer than
-    ``SPREAD_BELOW_SPLITS`` splits are spread, so large tables are never
-    reshuffled for this.  Filters and column pruning still reach
-    the scan below the repartition.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the scan as it is
-        return df
-    few = min(SPREAD_BELOW_SPLITS, max(2, cores // 2))
-    return df.repartition(min(cores, 16 * SPREAD_BELOW_SPLITS)) if splits < few else df
-
-
 def read_table(spark: SparkSession, folder: str, name: str, nan_as_null: bool = True) -> DataFrame:
     """Read one table with its declared schema; NaN prices become NULL unless told otherwise."""
     schema = schemas.MENU_TABLES.get(name) or {"item_edits": schemas.ITEM_EDITS}[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
-    if name in FACT_TABLES:
-        df = spread(spark, df)
     if nan_as_null:
         df = normalize_missing(df, schemas.PRICE_COLUMNS.get(name, ()))
     return df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from sanitas.plans import cleaning, report
 from sanitas.streaming import edits
 
@@ -31,3 +33,10 @@ def test_feed_command_resumes(spark, sf0001, tmp_path, capsys):
     first = capsys.readouterr().out
     edits.main(args)
     assert capsys.readouterr().out == first
+
+
+def test_cleaning_refuses_overlapping_folders(spark, tmp_path):
+    for source, target in (("a", "a"), ("a", "a/b/../"), ("a/b", "a"), ("a", "a/b")):
+        with pytest.raises(ValueError, match="overlaps"):
+            cleaning.run(spark, str(tmp_path / source), f"file://{tmp_path}/{target}")
+    assert not os.listdir(tmp_path)

@@ -72,11 +72,12 @@ def test_price_outliers_against_exact_medians(spark, sf001):
     got = {r["id"]: r["ratio"] for r in qq.check_price_outliers(spark, sf001).collect()}
     rows = duck(sf001).execute(
         "WITH p AS (SELECT id, dish_id, price FROM menu_item WHERE dish_id IS NOT NULL AND price IS NOT NULL "
-        "AND NOT isnan(price)), m AS (SELECT dish_id, quantile_cont(price, 0.5) AS med, count(*) AS n FROM p "
-        "GROUP BY dish_id) SELECT p.id, p.price, m.med FROM p JOIN m USING (dish_id) WHERE m.n >= 5").fetchall()
+        "AND NOT isnan(price)), m AS (SELECT dish_id, quantile_disc(price, 0.5) AS med FROM p "
+        "GROUP BY dish_id) SELECT p.id, p.price, m.med FROM p JOIN m USING (dish_id)").fetchall()
     assert got, "the tables hold typo prices, so some items must be flagged"
     for item, price, med in rows:
         if med <= 0:
+            assert (item in got) == (price > 0), item
             continue
         exact = price / med
         if exact >= 12 or exact <= 1 / 12:
