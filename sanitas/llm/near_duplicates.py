@@ -9,7 +9,7 @@ similar enough are then confirmed on the full sets.
 Texts with equal sets are one class from the start, and a class is represented
 by its smallest id.  Within a band's bucket, members are compared with a centre
 first.  Members that stay apart are compared with each other in small buckets,
-and in large ones only if they share something that the centre lacks.  So large
+and in large ones only if they share enough that the centre lacks.  So large
 groups of copies take about as many comparisons as members.
 """
 
@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanitas.llm.common import map_rows, stored
@@ -144,11 +144,14 @@ def _pairs_around_centres(spark: SparkSession, members: DataFrame, texts: DataFr
                           percent: int) -> DataFrame:
     """Pairs (a, b) of ``members`` (id, component, centre) that can be similar enough and are in different components.
 
-    Two members share at most what both share with their centre, unless they
-    have a shingle in common that the centre lacks.  So pairs come from such
-    shingles, and from those few members that are short enough for their part
-    of the centre to suffice.  No such pair is missed, and members that each
-    differ from the centre in their own way are never compared.
+    Two members share at most what both share with their centre, and the fresh
+    shingles they have in common, which the centre lacks.  So pairs come from
+    fresh shingles, and from those few members that are short enough for their
+    part of the centre to suffice.  A member that needs k fresh shingles in
+    common with another is looked up by all but its k - 1 most frequent ones, so
+    a passage that many members took up proposes no pairs unless it can suffice.
+    k is larger for the smaller set of a pair, as the other has no fewer shingles.
+    No such pair is missed.
     """
     ids = members.select(F.explode(F.array("id", "centre")).alias("id"))
     sets = _full_sets(spark, ids, texts, words)
@@ -157,8 +160,22 @@ def _pairs_around_centres(spark: SparkSession, members: DataFrame, texts: DataFr
         F.array_except("own", "central").alias("fresh")), "around-centres")
     second = lambda df: df.withColumnsRenamed({c: f"{c}_b" for c in ("id", "component", "n", "common")})
 
-    fresh = near.select("id", "component", "centre", F.explode("fresh").alias("shingle"))
-    sharing = fresh.join(second(fresh), ["centre", "shingle"]).where("id < id_b and component != component_b")
+    looked_up = lambda share: F.size("fresh") + 1 - F.greatest(F.ceil(F.col("n") * share) - F.col("common"), F.lit(1))
+    fresh = near.select("id", "component", "centre", "n", looked_up(percent / 100 - 1e-9).alias("as_larger"),
+                        looked_up(2 * percent / (100 + percent) - 1e-9).alias("as_smaller"),
+                        F.explode("fresh").alias("shingle"))
+    frequency = fresh.groupBy("centre", "shingle").agg(F.count("*").alias("members"))
+    rank = F.row_number().over(Window.partitionBy("centre", "id").orderBy("members", "shingle"))
+    fresh = stored(spark, fresh.join(frequency, ["centre", "shingle"]).withColumn("rank", rank)
+                   .where("rank <= as_larger and members > 1"), "fresh-shingles")
+    smaller, larger = (df.select("centre", "shingle", "id", "component", "n")
+                       for df in (fresh.where("rank <= as_smaller"), fresh))
+    sharing = smaller.join(second(larger), ["centre", "shingle"]).where(
+        "component != component_b and (n < n_b or n = n_b and id < id_b)").select("centre", "id", "id_b").distinct()
+    own = near.select("centre", "id", "n", "common", "fresh")
+    sharing = sharing.join(own, ["centre", "id"]).join(second(own).withColumnRenamed("fresh", "fresh_b"), ["centre", "id_b"]) \
+                     .where(f"{100 + percent} * (least(common, common_b) + size(array_intersect(fresh, fresh_b)))"
+                            f" >= {percent} * (n + n_b)")
 
     size_class = lambda n: F.floor(F.log(n) * 50)
     most = F.floor((100 + percent) * F.col("common") / percent) - F.col("n")
