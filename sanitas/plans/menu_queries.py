@@ -146,6 +146,23 @@ def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.run(spark, data_dir, work_dir(spark, "clean")).menu_page
 
 
+def dish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of items and their prices per dish, menu year and currency, from the cleaned tables.
+
+    Items on menus without a year are left out; a missing currency is a group of its own.
+    """
+    t = cleaning.run(spark, data_dir, work_dir(spark, "clean"))
+    dated = t.menu.select(F.col("id").alias("menu_id"), F.year(parse_date_lenient("date")).alias("menu_year"), "currency") \
+                  .where("menu_year is not null")
+    pages = t.menu_page.select(F.col("id").alias("menu_page_id"), "menu_id").join(dated, "menu_id")
+    prices = t.menu_item.join(pages, "menu_page_id").groupBy("dish_id", "menu_year", "currency").agg(
+        F.count("*").alias("items"), F.min("price").alias("lowest_price"), F.avg("price").alias("average_price"),
+        F.max("price").alias("highest_price"))
+    names = t.dish.select(F.col("id").alias("dish_id"), F.col("name").alias("dish_name"))
+    return prices.join(names, "dish_id").select("dish_id", "dish_name", "menu_year", "currency", "items", "lowest_price",
+                                                "average_price", "highest_price")
+
+
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left by each of the eight cleaning steps, in job order."""
     return menus.step_counts(_tables(spark, data_dir))

@@ -328,6 +328,12 @@ UNION_DISTINCT_IDS = (f"SELECT id FROM ({RAW_CHECKS['check_fk_item_page']}) UNIO
 PARSE_TIMESTAMP_STRICT = f"SELECT id, {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at FROM menu_item"
 PARSE_DATE_LENIENT = f"SELECT id, {_date('date')} AS menu_date FROM menu"
 EXTRACT_YEAR = f"SELECT id, CAST(year({_date('date')}) AS INTEGER) AS menu_year FROM menu"
+DISH_PRICE_HISTORY = CLEANING_STEPS + f"""
+SELECT i.dish_id, d.name AS dish_name, y.menu_year, m.currency, count(*) AS items, min(i.price) AS lowest_price,
+       avg(i.price) AS average_price, max(i.price) AS highest_price
+FROM f_items i JOIN p_pages p ON i.menu_page_id = p.id JOIN menu m ON p.menu_id = m.id
+JOIN ({EXTRACT_YEAR}) y ON y.id = m.id JOIN b_dishes d ON i.dish_id = d.id
+WHERE y.menu_year IS NOT NULL GROUP BY ALL"""
 CAST_INT_LENIENT = """
 SELECT id, CASE WHEN regexp_full_match(regexp_replace(image_id, '^\\s+|\\s+$', '', 'g'), '[+-]?\\d+(\\.0*)?')
   THEN try_cast(regexp_extract(regexp_replace(image_id, '^\\s+|\\s+$', '', 'g'), '^([+-]?\\d+)', 1) AS BIGINT)
