@@ -17,8 +17,8 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 
 from sanitas.functions.values import as_column
 
-# Audit times are written as "YYYY-MM-DD HH:MM:SS UTC" (a strict datetime pattern).
-AUDIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
+# Audit times are written as "YYYY-MM-DD HH:MM:SS UTC", with a fraction if they have one (a strict datetime pattern).
+AUDIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] 'UTC'"
 # A typed menu date: "YYYY-MM-DD", optionally with "THH:MM:SS" and a "Z".
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ?)?$"
 # Dates outside the span of nanosecond timestamps are treated as typos.

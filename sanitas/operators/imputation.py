@@ -44,6 +44,8 @@ def fit_additive_log_model(train: DataFrame, target: str, factors: list[str], ro
     shrink = shrinkage if isinstance(shrinkage, dict) else {f: shrinkage for f in factors}
     data = (train.filter(F.col(target) > 0)
             .select(*factors, F.log(F.col(target)).alias("_y")))
+    if checkpoint:  # every step reads them
+        data = data.checkpoint()
     mean = data.agg(F.avg("_y")).first()[0]
     if mean is None:
         raise ValueError("no positive values to learn from")

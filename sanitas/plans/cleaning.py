@@ -4,8 +4,8 @@
 
 Reads menu, menu_page, menu_item and dish (Parquet, declared schemas) from
 the input folder and writes the cleaned menu (unchanged), menu_page,
-menu_item and dish below the output folder, replacing earlier output, so a
-rerun after a failure gives the same four tables.
+menu_item and dish to the output folder, which must not hold them yet.  With
+--csv both folders hold CSV files.
 
 Pages and dishes are written first and read back: each later step then reads
 a committed table instead of recomputing its lineage, and a lost executor
@@ -23,30 +23,28 @@ from pyspark.sql import functions as F
 
 from sanitas.operators import audit, spans
 from sanitas.plans import menus
-from sanitas.sources.tables import MenuTables, read_menu_tables, table_path
+from sanitas.sources import schemas
+from sanitas.sources.tables import MenuTables, read_menu_tables, write_table
 
 
-def _write_and_reread(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
-    path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def clean_tables(tables: MenuTables, output_dir: str, csv_files: dict[str, str] | None = None) -> MenuTables:
+    """Run the cleaning job on ``tables``, write the four cleaned tables, return them as written.
 
-
-def clean_tables(spark: SparkSession, tables: MenuTables, output_dir: str) -> MenuTables:
-    """Run the cleaning job on ``tables``, write the four cleaned tables, return them as written."""
-    menu = _write_and_reread(spark, tables.menu, output_dir, "menu")
-    pages = _write_and_reread(spark, menus.repair_fk_page_menu(tables.menu_page, tables.menu),
-                              output_dir, "menu_page")
+    They are written as Parquet, or as the CSV files that ``csv_files`` names.
+    """
+    menu = write_table(tables.menu, output_dir, "menu", csv_files)
+    pages = write_table(menus.repair_fk_page_menu(tables.menu_page, tables.menu),
+                              output_dir, "menu_page", csv_files)
     kept_items = menus.repair_fk_item_page(menus.repair_timestamp_order(tables.menu_item), pages)
     stats = spans.fact_stats(kept_items, spans.page_dates(pages, menu), value="price")
     dated = menus.repair_year_span(menu, pages, kept_items, tables.dish, stats=stats)
-    dishes = _write_and_reread(spark, menus.repair_price_bounds(kept_items, dated, stats=stats),
-                               output_dir, "dish")
-    items = _write_and_reread(spark, menus.cleaned_items(kept_items, dishes), output_dir, "menu_item")
+    dishes = write_table(menus.repair_price_bounds(kept_items, dated, stats=stats),
+                               output_dir, "dish", csv_files)
+    items = write_table(menus.cleaned_items(kept_items, dishes), output_dir, "menu_item", csv_files)
     return MenuTables(menu, pages, items, dishes)
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> MenuTables:
+def run(spark: SparkSession, input_dir: str, output_dir: str, csv_files: dict[str, str] | None = None) -> MenuTables:
     """Read the four tables from ``input_dir``, clean them, write them to ``output_dir``.
 
     Fails before anything is written if one folder is, or lies inside, the other.
@@ -54,16 +52,30 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> MenuTables:
     source, target = (f"{posixpath.normpath(re.sub('^file:/+', '/', d))}/" for d in (input_dir, output_dir))
     if source.startswith(target) or target.startswith(source):
         raise ValueError(f"the output folder {output_dir} overlaps the input folder {input_dir}")
-    return clean_tables(spark, read_menu_tables(spark, input_dir), output_dir)
+    return clean_tables(read_menu_tables(spark, input_dir, csv_files=csv_files), output_dir, csv_files)
+
+
+def add_csv_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--csv", nargs="*", metavar="FILE",
+                        help="the tables are CSV files: names of menus, pages, items and dishes (default: "
+                             f"{' '.join(schemas.CSV_FILES.values())})")
+
+
+def csv_files(names: list[str] | None) -> dict[str, str] | None:
+    """File name per table for the values of the --csv option; None stands for Parquet."""
+    if names and len(names) != len(schemas.CSV_FILES):
+        raise ValueError(f"--csv takes no file names or {len(schemas.CSV_FILES)}")
+    return None if names is None else dict(zip(schemas.CSV_FILES, names or schemas.CSV_FILES.values()))
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Clean the four menu tables.")
+    add_csv_option(parser)
     parser.add_argument("--input", required=True, help="folder holding menu, menu_page, menu_item, dish")
-    parser.add_argument("--output", required=True, help="folder to write the cleaned tables to")
+    parser.add_argument("--output", required=True, help="new folder for the cleaned tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("sanitas-clean").getOrCreate()
-    tables = run(spark, args.input, args.output)
+    tables = run(spark, args.input, args.output, csv_files(args.csv))
     for name, df in zip(MenuTables._fields, tables):
         print(f"{name}: {df.count()} rows")
 
@@ -72,14 +84,12 @@ if __name__ == "__main__":
     main()
 
 
-def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, max_rounds: int = 10) -> DataFrame:
+def clean_repeatedly(tables: MenuTables, output_dir: str, max_rounds: int = 10) -> DataFrame:
     """Run the cleaning job on its own output until pages, items and dishes stop changing.
 
-    Round ``r`` writes its four tables below ``output_dir/slot=<r mod 2>``
-    and the next round reads them back, so each round's plan starts from
-    committed tables while at most two rounds of tables are kept (a round
-    overwrites the tables of the round before its input, which nothing reads
-    any more).  The loop stops after the first round whose pages, items and
+    Round ``r`` writes its four tables below ``output_dir/round=<r>`` and the
+    next round reads them back, so each round's plan starts from committed
+    tables.  The loop stops after the first round whose pages, items and
     dishes equal its inputs as multisets of rows, or after ``max_rounds``
     (prices on inverted bounds flip every round, so the limit can be
     reached).  Returns the last round's items with ``rounds`` on every row.
@@ -87,7 +97,7 @@ def clean_repeatedly(spark: SparkSession, tables: MenuTables, output_dir: str, m
     """
     current, rounds = tables, 0
     for rounds in range(1, max_rounds + 1):
-        cleaned = clean_tables(spark, current, f"{output_dir.rstrip('/')}/slot={rounds % 2}")
+        cleaned = clean_tables(current, f"{output_dir.rstrip('/')}/round={rounds}")
         stable = current.menu_item.dtypes == cleaned.menu_item.dtypes and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
                                                        (current.menu_item, cleaned.menu_item),
                                                        (current.dish, cleaned.dish)])

@@ -173,9 +173,14 @@ def cleaning_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return menus.drop_audit(_tables(spark, data_dir))
 
 
+def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value the cleaning job changes, with the step and the value before and after."""
+    return menus.change_log(_tables(spark, data_dir))
+
+
 def clean_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
     """Repeat the cleaning job on its own output until it stops changing (or ``max_rounds``)."""
-    return cleaning.clean_repeatedly(spark, _tables(spark, data_dir), work_dir(spark, "rounds"), max_rounds)
+    return cleaning.clean_repeatedly(_tables(spark, data_dir), work_dir(spark, "rounds"), max_rounds)
 
 
 # ---------------------------------------------------------------- repairs, one at a time

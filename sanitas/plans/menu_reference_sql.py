@@ -210,6 +210,26 @@ CLEANING_DROP_AUDIT = CLEANING_STEPS + " UNION ALL ".join(
     f"(SELECT id FROM {inp} EXCEPT ALL SELECT id FROM {out})"
     for no, step, table, inp, out in _STEP_TABLES)
 
+
+def _changed(no: int, old: str, new: str, column: str, rows: str) -> str:
+    """Changes of one column by one step, over rows with the value before and after."""
+    step, table = _STEP_TABLES[no - 1][1:3]
+    values = f"CAST({old} AS DOUBLE), CAST({new} AS DOUBLE), CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP)"
+    if column == "updated_at":
+        values = f"CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), {old}, {new}"
+    return (f"SELECT {no}, '{step}', '{table}', a.id, '{column}', {values} FROM {rows} "
+            f"WHERE {old} IS DISTINCT FROM {new}")
+
+
+_CAPPED = "CASE WHEN a.p > a.hi THEN a.hi WHEN a.p < a.lo THEN a.lo ELSE a.p END"
+CLEANING_CHANGE_LOG = CLEANING_STEPS + "SELECT * FROM (" + " UNION ALL ".join([
+    _changed(1, "a.updated_at", "CASE WHEN coalesce(a.created_at <= a.updated_at, false) THEN a.updated_at ELSE a.created_at END",
+             "updated_at", "raw_items a"),
+    *[_changed(4, f"a.{c}", f"b.{c}", c, "raw_dishes a JOIN d_dishes b USING (id)") for c in ("first_appeared", "last_appeared")],
+    *[_changed(5, f"a.{c}", f"b.{c}", c, "d_dishes a JOIN b_dishes b USING (id)") for c in ("lowest_price", "highest_price")],
+    _changed(6, "a.price", _CAPPED, "price", "j3 a")]) + """
+) AS c (step_no, step, table_name, id, column_name, old_number, new_number, old_time, new_time)"""
+
 _CLEAN_CHECKS = _checks("menu", "p_pages", "f_items", "b_dishes", parse_times=False)
 
 VIOLATION_REPORT_BEFORE_AFTER = CLEANING_STEPS + f"""

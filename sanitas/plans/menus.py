@@ -27,7 +27,8 @@ from sanitas.functions.parsing import parse_utc_timestamp
 from sanitas.functions.predicates import fails, span_is_valid, within
 from sanitas.operators import audit, checks, repairs, spans
 from sanitas.operators.keys import group_sizes, null_safe_match
-from sanitas.sources.tables import MenuTables
+from sanitas.session import work_dir
+from sanitas.sources.tables import MenuTables, write_table
 
 ITEM_PAIR = ("dish_id", "menu_page_id")
 # Plausible years of a dish's first and last menu, both inclusive.
@@ -290,11 +291,12 @@ def cleaning_steps(t: MenuTables, materialize: bool = False) -> CleaningSteps:
     over the items joined to their page's menu date.
 
     With ``materialize`` the tables that several later steps read (kept
-    items, filled dishes, priced items, latest items) are checkpointed to the
+    items, filled dishes, priced items, latest items) are written below the
     shared checkpoint folder as they are built, so an audit that compares
-    every step's input and output computes each step once.
+    every step's input and output computes each step once and reads back only
+    the columns it compares.
     """
-    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
+    keep = (lambda df: write_table(df, work_dir(df.sparkSession, "steps"), "step")) if materialize else (lambda df: df)
     T = repair_timestamp_order(t.menu_item)
     P = repair_fk_page_menu(t.menu_page, t.menu)
     I = keep(repair_fk_item_page(T, P))
@@ -367,3 +369,35 @@ def drop_audit(t: MenuTables) -> DataFrame:
             F.lit(no).alias("step_no"), F.lit(step).alias("step"), F.lit(table).alias("table_name"), "id")
         out = removed if out is None else out.unionByName(removed)
     return out
+
+
+def _changes(rows: DataFrame, step_no: int, columns: dict[str, str]) -> DataFrame:
+    """One row per row and column whose value changed; ``columns`` names for each column the one with its earlier value."""
+    _, step, table = STEPS[step_no - 1]
+
+    def change(new: str, old: str):
+        time = isinstance(rows.schema[new].dataType, TimestampNTZType)
+        number = lambda c: (F.lit(None) if time else F.col(c)).cast("double")
+        instant = lambda c: (F.col(c) if time else F.lit(None)).cast("timestamp_ntz")
+        return F.when(~F.col(new).eqNullSafe(F.col(old)), F.struct(
+            F.lit(new).alias("column_name"), number(old).alias("old_number"), number(new).alias("new_number"),
+            instant(old).alias("old_time"), instant(new).alias("new_time")))
+
+    changes = F.array_compact(F.array(*[change(new, old) for new, old in columns.items()]))
+    return rows.select(F.lit(step_no).alias("step_no"), F.lit(step).alias("step"), F.lit(table).alias("table_name"), "id",
+                       F.explode(changes).alias("change")).select("step_no", "step", "table_name", "id", "change.*")
+
+
+def change_log(t: MenuTables) -> DataFrame:
+    """Every value the cleaning job changes, with the step that changed it and the value before and after.
+
+    Rows that a step removes are not changes.  The earlier values travel with
+    the rows through the steps, so nothing is joined to find the changes.
+    """
+    before = lambda df, *columns: df.withColumns({f"_old_{c}": F.col(c) for c in columns})
+    old = lambda *columns: {c: f"_old_{c}" for c in columns}
+    years, bounds = ("first_appeared", "last_appeared"), ("lowest_price", "highest_price")
+    s = cleaning_steps(t._replace(menu_item=before(parsed_times(t.menu_item), "updated_at"), dish=before(t.dish, *years, *bounds)))
+    priced = repair_item_price(before(s.I, "price"), s.B, distinct=False)
+    return (_changes(s.T, 1, old("updated_at")).unionAll(_changes(s.D, 4, old(*years)))
+            .unionAll(_changes(s.B, 5, old(*bounds))).unionAll(_changes(priced, 6, old("price"))))

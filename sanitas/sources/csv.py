@@ -9,16 +9,18 @@ declared schema; the sink writes files any standard CSV reader reads back.
 
 Quoted line breaks make a CSV file unsplittable, so each file is read by one
 task: the sink therefore writes one part file per partition, and a folder
-of many parts reads in parallel.
+of many parts reads in parallel.  Large single files without such line breaks
+can be split with ``multi_line=False``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType,
+                               TimestampType)
 
-from sanitas.functions.parsing import strip_space
+from sanitas.functions.parsing import parse_utc_timestamp, strip_space, utc_wall_clock
 from sanitas.functions.values import nan_to_null
 
 # Field values read as missing (the defaults of common dataframe CSV readers); case matters.
@@ -28,7 +30,7 @@ NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 # Header names a row-number column may carry once read: empty, or the reader's default name.
 INDEX_COLUMN_NAMES = ("", "_c0", "Unnamed: 0")
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def _exact_integer(text, target: str, name: str):
@@ -56,42 +58,48 @@ def _typed(text, name: str, dtype):
         return _exact_double(text, name)
     if isinstance(dtype, StringType):
         return text
+    if isinstance(dtype, TimestampNTZType):
+        return parse_utc_timestamp(text)
     return text.cast(dtype)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True,
+                   optional: tuple[str, ...] = ()) -> DataFrame:
     """Read one CSV file or folder into ``schema``.
 
     Every field is read as text first; an unnamed row-number column is
     dropped, empty fields and ``NULL_TOKENS`` become NULL, and each column is
     converted to its declared type.  Integer columns accept "12.0"; a present
     value that does not convert fails the job.  Columns the schema does not
-    declare are kept as text.
+    declare are kept as text, absent ``optional`` ones are NULL.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line).option("inferSchema", "false").csv(path)
     keep = [c for c in raw.columns if c not in INDEX_COLUMN_NAMES]
     declared = {f.name: f.dataType for f in schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in keep]
+    missing = [f.name for f in schema.fields if f.name not in (*keep, *optional)]
     if missing:
         raise ValueError(f"{path}: columns {missing} are missing from the header")
     cols = []
     for name in keep:
         text = F.when(~F.col(f"`{name}`").isin(*NULL_TOKENS), F.col(f"`{name}`"))
         cols.append(_typed(text, name, declared.get(name, StringType())).alias(name))
-    return raw.select(*cols)
+    absent = [F.lit(None).cast(declared[name]).alias(name) for name in optional if name not in keep]
+    return raw.select(*cols, *absent)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV parts with a header, replacing earlier output.
+    """Write ``df`` as a new folder of CSV parts with a header.
 
     NULL and NaN are written as empty fields, doubles in their shortest
     round-trip form, and fields holding a comma, quote or line break are
-    quoted with the quote doubled.  Surrounding spaces are kept.  No
-    row-number column is written.
+    quoted with the quote doubled.  Surrounding spaces are kept.  Times are
+    written as "YYYY-MM-DD HH:MM:SS UTC".  No row-number column is written.
     """
     doubles = {f.name: nan_to_null(f.name) for f in df.schema.fields if isinstance(f.dataType, DoubleType)}
-    out = df.withColumns(doubles) if doubles else df
-    (out.write.mode("overwrite").options(**_CSV_OPTIONS)
+    walls = {f.name: F.col(f.name) if isinstance(f.dataType, TimestampNTZType) else utc_wall_clock(f.name)
+             for f in df.schema.fields if isinstance(f.dataType, (TimestampNTZType, TimestampType))}
+    times = {name: F.concat(wall.cast("string"), F.lit(" UTC")) for name, wall in walls.items()}
+    (df.withColumns(doubles | times).write.options(**_CSV_OPTIONS)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").csv(path))
 

@@ -40,9 +40,19 @@ ITEM_EDITS = _schema(("edit_id", LongType()), ("item_id", LongType()), ("op", St
                      ("editor", StringType()), ("event_time", TimestampType()),
                      ("received_at", TimestampType()))
 
+# Dishes entered since, with the columns of the dish table.
+NEW_DISH = DISH
+
 MENU_TABLES = {"menu": MENU, "menu_page": MENU_PAGE, "menu_item": MENU_ITEM, "dish": DISH}
 
 # Price columns in which NaN means a missing value.
 PRICE_COLUMNS = {"menu_item": ("price", "high_price"),
                  "dish": ("lowest_price", "highest_price"),
+                 "new_dish": ("lowest_price", "highest_price"),
                  "item_edits": ("price", "high_price")}
+
+# Columns that cleaned items no longer have.
+OPTIONAL_COLUMNS = {"menu_item": ("high_price",)}
+
+# Customary names of the four tables as CSV files.
+CSV_FILES = {"menu": "Menu.csv", "menu_page": "MenuPage.csv", "menu_item": "MenuItem.csv", "dish": "Dish.csv"}

@@ -4,7 +4,7 @@ DuckDB dialect over views named item_edits, menu_item, menu_page and dish.
 Tests compare the streaming jobs with these after the stream has caught up.
 """
 
-from sanitas.plans.menu_reference_sql import WINDOW_LAST_PER_KEY
+from sanitas.plans.menu_reference_sql import CLEANING_STEPS, WINDOW_LAST_PER_KEY
 
 _EDITS = ("SELECT DISTINCT edit_id, item_id, op, menu_page_id, dish_id, "
           "CASE WHEN isnan(price) THEN NULL ELSE price END AS price, "
@@ -59,3 +59,7 @@ SELECT coalesce(b.id, l.item_id) AS id,
 FROM base b FULL OUTER JOIN last l ON l.item_id = b.id
 LEFT JOIN first f ON f.item_id = coalesce(b.id, l.item_id)
 WHERE l.op IS DISTINCT FROM 'delete'"""
+
+# The cleaning job over the merged items, whose audit times are parsed already.
+_RAW_ITEMS = CLEANING_STEPS[CLEANING_STEPS.index("raw_items AS"):CLEANING_STEPS.index("raw_dishes AS")]
+CLEAN_AFTER_EDITS = CLEANING_STEPS.replace(_RAW_ITEMS, f"raw_items AS ({UPSERT_ITEM_EDITS}),\n") + "SELECT * FROM f_items"

@@ -11,7 +11,8 @@ import pytest
 
 from sanitas.session import local_session
 
-MENU_TABLES = ("menu", "menu_page", "menu_item", "dish", "item_edits")
+TABLES = ("menu", "menu_page", "menu_item", "dish", "item_edits", "new_dish", "lineitem", "orders", "customer",
+          "part", "supplier", "nation")
 
 
 def data_root() -> str:
@@ -48,7 +49,7 @@ def duck(folder: str):
     """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in MENU_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

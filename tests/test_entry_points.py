@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
+from sanitas.operators import rules
 from sanitas.plans import cleaning, report
+from sanitas.sources import schemas
+from sanitas.sources.tables import MenuTables, read_menu_tables, write_table
 from sanitas.streaming import edits
 
 
@@ -27,6 +31,39 @@ def test_report_command(spark, sf0001, tmp_path, capsys):
     assert all(r[1].isdigit() and r[2].isdigit() for r in rows)
 
 
+def _counts(text: str) -> list[list[str]]:
+    return [line.split()[1:] for line in text.splitlines()]
+
+
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_reports_on_stored_datasets(spark, sf0001, tmp_path, capsys, as_csv):
+    raw, clean, option = sf0001, str(tmp_path / "clean"), []
+    if as_csv:
+        raw, option = str(tmp_path / "raw"), ["--csv"]
+        for name, table in zip(MenuTables._fields, read_menu_tables(spark, sf0001)):
+            write_table(table, raw, name, schemas.CSV_FILES)
+    report.main(["--input", raw, "--output", clean, *option])
+    both = _counts(capsys.readouterr().out)
+    report.main(["--input", clean, *option])
+    assert _counts(capsys.readouterr().out) == [[after] for _, after in both]
+    report.main(["--input", raw, "--compare", clean, *option])
+    assert [row[:2] for row in _counts(capsys.readouterr().out)] == both
+    report.main(["--input", clean, "--compare", clean, *option])
+    assert all(row[2:] == ["0", "0"] for row in _counts(capsys.readouterr().out))
+
+
+def test_rules_command(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, 1, 5), (1, 1, 9), (2, None, 3)], "id int, parent int, at int").write.parquet(str(tmp_path / "a.parquet"))
+    spark.createDataFrame([(1, 7)], "id int, at int").write.parquet(str(tmp_path / "b.parquet"))
+    (tmp_path / "rules.json").write_text(json.dumps([
+        {"name": "unique", "table": "a", "unique": ["id"]}, {"name": "small", "table": "a", "holds": "at < 9"},
+        {"name": "parent", "table": "a", "column": "parent", "references": "b.id"},
+        {"name": "order", "table": "a", "column": "parent", "references": "b.id", "holds": "b.at <= a.at"}]))
+    rules.main(["--tables", str(tmp_path), "--rules", str(tmp_path / "rules.json")])
+    assert [line.split() for line in capsys.readouterr().out.splitlines()] == [
+        ["unique", "2"], ["small", "1"], ["parent", "1"], ["order", "1"]]
+
+
 def test_feed_command_resumes(spark, sf0001, tmp_path, capsys):
     args = ["dedup", "--feed", sf0001, "--pattern", "item_edits.parquet", "--job-dir", str(tmp_path / "job")]
     edits.main(args)

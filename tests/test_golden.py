@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sanitas.plans import cleaning, menus
 from sanitas.sources.tables import MenuTables
@@ -70,7 +71,7 @@ def test_violations_before_cleaning(golden):
 
 
 def test_cleaned_tables(spark, golden, tmp_path):
-    cleaned = cleaning.clean_tables(spark, golden, str(tmp_path / "clean"))
+    cleaned = cleaning.clean_tables(golden, str(tmp_path / "clean"))
     assert _ids(cleaned.menu) == [1, 2, 3, 4, 5]
     assert _ids(cleaned.menu_page) == [10, 20, 30, 40, 50]
     dishes = {r["id"]: tuple(r)[2:] for r in cleaned.dish.collect()}
@@ -126,14 +127,14 @@ def test_repeated_cleaning_stops_when_stable(spark, golden, tmp_path):
     # Without dish 3 (inverted bounds flip its item prices every round) the job settles: round 2
     # fills dish 4's missing low bound from the price round 1 imputed for item 108, round 3 changes nothing.
     stable = golden._replace(dish=golden.dish.filter("id != 3"))
-    out = cleaning.clean_repeatedly(spark, stable, str(tmp_path / "stable"), max_rounds=10)
+    out = cleaning.clean_repeatedly(stable, str(tmp_path / "stable"), max_rounds=10)
     assert {r["rounds"] for r in out.collect()} == {3}
-    once = cleaning.clean_tables(spark, stable, str(tmp_path / "once")).menu_item
+    once = cleaning.clean_tables(stable, str(tmp_path / "once")).menu_item
     assert sorted(map(tuple, out.drop("rounds").collect())) == sorted(map(tuple, once.collect()))
 
 
 def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
-    out = cleaning.clean_repeatedly(spark, golden, str(tmp_path / "flip"), max_rounds=3)
+    out = cleaning.clean_repeatedly(golden, str(tmp_path / "flip"), max_rounds=3)
     prices = {r["id"]: r["price"] for r in out.collect()}
     assert {r["rounds"] for r in out.collect()} == {3}
     # Dish 3 has bounds [5, 3]: each round moves items 107 and 118 to the other bound.
@@ -142,18 +143,20 @@ def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
 
 def test_cleaning_empty_tables(spark, golden, tmp_path):
     empty = MenuTables(*(df.limit(0) for df in golden))
-    cleaned = cleaning.clean_tables(spark, empty, str(tmp_path / "empty"))
+    cleaned = cleaning.clean_tables(empty, str(tmp_path / "empty"))
     assert all(df.count() == 0 for df in cleaned)
     assert menus.step_counts(empty).filter("row_count != 0").isEmpty()
     assert menus.drop_audit(empty).isEmpty()
 
 
-def test_rerun_into_the_same_folder_replaces_the_tables(spark, golden, tmp_path):
+def test_cleaning_keeps_tables_that_exist_and_reruns_agree(spark, golden, tmp_path):
     from sanitas.operators.audit import multisets_equal
     from sanitas.sources.tables import table_path
     folder = str(tmp_path / "out")
-    first = [df.collect() for df in cleaning.clean_tables(spark, golden, folder)]
-    again = cleaning.clean_tables(spark, golden, folder)
+    first = [df.collect() for df in cleaning.clean_tables(golden, folder)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cleaning.clean_tables(golden, folder)
+    again = cleaning.clean_tables(golden, f"{folder}-again")
     assert [sorted(map(tuple, df.collect())) for df in again] == [sorted(map(tuple, rows)) for rows in first]
     stored = spark.read.parquet(table_path(folder, "menu_item"))
     assert multisets_equal([(stored, again.menu_item)])
