@@ -34,12 +34,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     copies = taken.select(F.col("id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")) \
                   .where("copies > 0")
     return docs.join(stored(spark, copies, "copies"), F.col("doc_id") == F.col("taken_id")) \
-               .select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)
+               .select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document of the mix, with merge dropout."""
-    return merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
+    """Piece ids of every document of the mix, with merge dropout that differs between the copies of a document."""
+    encoded = merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"), repeat_col="copy")
+    return encoded.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

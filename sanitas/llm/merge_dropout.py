@@ -1,28 +1,35 @@
 """Encode texts with a merge-type piece model, leaving out some merges by a keyed hash, and decode them.
 
 Without dropout a word always splits into the same pieces.  Here each merge
-taken from the agenda is skipped if a hash of the seed, the word and the merge
-falls below the dropout rate, so another seed gives other pieces of the same
-text, and the same seed gives the same ones on every run and machine.
+taken from the agenda is skipped at the dropout rate.  What is skipped follows
+from a hash of the seed, the document, its repeat and the place of the word, so
+a word splits in other ways wherever it occurs, and the same seed gives the
+same pieces on every run and machine.
+
+The hash says how many merges are done before the next one is skipped.  The
+pieces of a word are remembered for each set of skipped merges, and most words
+are looked up without being merged again.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from collections.abc import Collection
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sanitas.llm.common import map_rows
-from sanitas.llm.remembered import Remembered
 
 SPACE = "▁"  # how pieces write a space
 # No piece goes on after a word or across a line break, so these parts are encoded one by one.
 PARTS = re.compile(" *[^ \n]+| +|\n")
+LONGEST = 32  # characters; longer parts hardly repeat and are encoded each time
 
 
 class PieceModel:
@@ -39,32 +46,28 @@ class PieceModel:
         if any(re.search("[^ ] |.\n|\n.", p) for p in self.pieces):
             raise ValueError("the model has pieces that reach beyond a word")
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.text = {i: p.encode() for p, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        text = {i: p.encode() for p, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.text = pa.array([text.get(i) for i in ids], pa.binary())
 
-    def encode_part(self, part: str, dropout: float, seed: int) -> list[int]:
-        """Merge neighbours by score, the leftmost first among equals, skipping merges by their hash."""
-        pieces, whole = self.pieces, self.pieces.get(part)
-        if whole and not dropout:
-            return [whole[1]]
+    def encode_part(self, part: str, skipped: Collection[int] = ()) -> tuple[bytes, int]:
+        """Merge neighbours by score, the leftmost first among equals, but for the merges whose numbers are ``skipped``.
+
+        Returns the piece ids, four bytes each, and how many merges came up.
+        """
+        pieces, tried = self.pieces, 0
         symbols: list[str | None] = list(part)
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
         agenda = [(found[0], i, pair) for i, pair in enumerate(map("".join, zip(part, part[1:])))
                   if (found := pieces.get(pair))]
         heapify(agenda)
-        key = zlib.crc32(part.encode("utf-8", "surrogatepass"), seed) if dropout else 0
-        least = int(dropout * (1 << 32))
         while agenda:
             score, i, merged = heappop(agenda)
             j = after[i] if symbols[i] is not None else len(symbols)
             if j >= len(symbols) or symbols[i] + symbols[j] != merged:
                 continue
-            if least:
-                # Mixes the bits of key, place and piece into 32 that look random.
-                x = (key ^ (i * 0x9E3779B1) ^ (int(score) * 0x85EBCA77)) & 0xFFFFFFFF
-                x = ((x ^ (x >> 16)) * 0x7FEB352D) & 0xFFFFFFFF
-                x = ((x ^ (x >> 15)) * 0x846CA68B) & 0xFFFFFFFF
-                if (x ^ (x >> 16)) < least:
-                    continue
+            tried += 1
+            if tried - 1 in skipped:
+                continue
             symbols[i], symbols[j] = merged, None
             k = after[i] = after[j]
             if k < len(symbols):
@@ -79,11 +82,102 @@ class PieceModel:
             if s is not None:
                 found = pieces.get(s)
                 ids += [found[1]] if found else [self.bytes[b] for b in s.encode("utf-8", "replace")]
-        return ids
+        return np.array(ids, "<i4").tobytes(), tried
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts that were encoded: the pieces joined, without the space put before the text; null gives an empty one."""
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()], dtype="i4")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.text.take(ids.flatten())), b"")
+        return [text.decode("utf-8", "replace")[1:] for text in joined.to_pylist()]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Mixes the bits of 64-bit numbers so that they look random."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class _Nodes(dict):
+    def __missing__(self, part: str) -> int:
+        return -1
+
+
+class Splitter:
+    """Splits parts of texts, remembering the pieces of each part and set of skipped merges.
+
+    These form trees: the root of a part skips nothing, and a node's children
+    each skip one more of the merges that came up after its last skipped one.
+    About ``most`` nodes are held; beyond that all but the half met first are
+    forgotten, which changes no result.
+    """
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded: the pieces joined, without the space put before the text."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def __init__(self, model: PieceModel, dropout: float, most: int = 600_000):
+        self.model, self.dropout, self.most = model, dropout, most
+        self.roots, self.pieces, self.origins = _Nodes(), [], []
+        # For each node: merges after its last skipped one, and where its children stand.
+        self.open, self.first = np.zeros(1024, "i8"), np.zeros(1024, "i8")
+        self.children, self.used = np.full(8192, -1), 0
+
+    def _add(self, part: str, skipped: tuple[int, ...]) -> int:
+        pieces, tried = self.model.encode_part(part, skipped)
+        node, left = len(self.pieces), tried - (skipped[-1] + 1 if skipped else 0)
+        if node == len(self.open):
+            self.open, self.first = (np.concatenate([x, np.zeros_like(x)]) for x in (self.open, self.first))
+        while self.used + left > len(self.children):
+            self.children = np.concatenate([self.children, np.full_like(self.children, -1)])
+        self.pieces.append(pieces)
+        self.origins.append((part, skipped))
+        self.open[node], self.first[node] = left, self.used
+        self.used += left
+        return node
+
+    def _forget(self) -> None:
+        half = self.most // 2
+        self.used = int(self.first[half])
+        self.children[self.used:] = -1
+        self.children[self.children >= half] = -1
+        del self.pieces[half:], self.origins[half:]
+        self.roots = _Nodes((part, node) for part, node in self.roots.items() if node < half)
+
+    def _done(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
+        """How many merges are done before the next skipped one."""
+        x = _mixed(keys + np.asarray(draw, "u8") * np.uint64(0xD1342543DE82EF95))
+        with np.errstate(divide="ignore"):
+            return np.floor(np.log(((x >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / np.log1p(-self.dropout)).astype("i8")
+
+    def split(self, parts: list[str], keys: np.ndarray) -> list[bytes]:
+        """Piece ids of each part, four bytes each; the key of a part decides what is skipped."""
+        if len(self.pieces) > self.most:
+            self._forget()
+        for part in set(parts).difference(self.roots):
+            if len(part) <= LONGEST:
+                self.roots[part] = self._add(part, ())
+        nodes = np.fromiter(map(self.roots.__getitem__, parts), "i8", len(parts))
+        long = np.flatnonzero(nodes < 0)
+        going, draw = np.flatnonzero(nodes >= 0) if self.dropout else long[:0], 0
+        while len(going):
+            done = self._done(keys[going], draw)
+            more = done < self.open[nodes[going]]
+            going, done = going[more], done[more]
+            places = self.first[nodes[going]] + done
+            new, at = np.unique(places, return_index=True)
+            for place, i in zip(new.tolist(), at.tolist()):
+                if self.children[place] < 0:
+                    part, skipped = self.origins[nodes[going[i]]]
+                    child = self._add(part, (*skipped, (skipped[-1] + 1 if skipped else 0) + int(done[i])))
+                    self.children[place] = child
+            nodes[going] = self.children[places]
+            draw += 1
+        found = list(map(self.pieces.__getitem__, nodes.tolist())) if self.pieces else [b""] * len(parts)
+        for i in long.tolist():
+            skipped = ()
+            if self.dropout:
+                # No more than three merges a character can come up.
+                draws = np.arange(3 * len(parts[i]))
+                skipped = set((np.cumsum(self._done(keys[i], draws) + 1) - 1).tolist())
+            found[i] = self.model.encode_part(parts[i], skipped)[0]
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -92,37 +186,45 @@ def _model(model_file: str) -> PieceModel:
 
 
 @lru_cache(maxsize=2)
-def _known(model_file: str, dropout: float, seed: int) -> Remembered:
-    model = _model(model_file)
-    return Remembered(lambda parts: [np.array(model.encode_part(p, dropout, seed), "<i4").tobytes() for p in parts])
+def _splitter(model_file: str, dropout: float) -> Splitter:
+    return Splitter(_model(model_file), dropout)
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """Piece ids of every text: id, piece_ids (array of int); one row per input row.
+           text_col: str = "text", repeat_col: str | None = None) -> DataFrame:
+    """Piece ids of every text: id, piece_ids (array of int), decodes; one row per input row.
 
     A null or empty text has no pieces.  Characters that are no piece are
-    written as their UTF-8 bytes, so every text can be decoded exactly.
+    written as their UTF-8 bytes, so every text can be decoded exactly;
+    ``decodes`` says whether the ids gave back the text.  Rows of the same id
+    and text get the same pieces unless ``repeat_col`` tells them apart.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = _known(model_file, dropout, seed)
-        split = [PARTS.findall(" " + t) if t else [] for t in batch.column(1).to_pylist()]
-        known.learn({p for parts in split for p in parts})
-        encoded = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        texts = batch.column(1).to_pylist()
+        split = [PARTS.findall(" " + t) if t else [] for t in texts]
+        sizes = np.array([len(parts) for parts in split])
+        ends = np.cumsum([0, *sizes])
+        places = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        keys = _mixed(np.repeat(batch.column(2).to_numpy().view("u8"), sizes)
+                      + places.astype("u8") * np.uint64(0x9E3779B97F4A7C15))
+        found = _splitter(model_file, dropout).split([p for parts in split for p in parts], keys)
+        encoded = [b"".join(found[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
         ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype="i4")
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), ids], names=["id", "piece_ids"])
+        decodes = [a == (b or "") for a, b in zip(_model(model_file).decode(ids), texts)]
+        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), ids, pa.array(decodes, pa.bool_())],
+                                          names=["id", "piece_ids", "decodes"])
 
-    return map_rows(docs.select(id_col, text_col), run, "id long, piece_ids array<int>")
+    key = F.xxhash64(F.lit(seed), id_col, text_col, *([repeat_col] if repeat_col else []))
+    return map_rows(docs.select(id_col, text_col, key.alias("key")), run, "id long, piece_ids array<int>, decodes boolean")
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "id", ids_col: str = "piece_ids") -> DataFrame:
     """Texts of piece ids as ``encode`` gives them: id, text; null ids give an empty text."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model = _model(model_file)
-        texts = pa.array([model.decode(ids or []) for ids in batch.column(1).to_pylist()], pa.string())
+        texts = pa.array(_model(model_file).decode(batch.column(1)), pa.string())
         return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), texts], names=["id", "text"])
 
     return map_rows(encoded.select(id_col, ids_col), run, "id long, text string")

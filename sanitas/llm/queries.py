@@ -56,9 +56,9 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document under merge dropout."""
+    """Piece ids of every document under merge dropout, and whether they decode to its text."""
     encoded = merge_dropout.encode(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select(F.col("id").alias("doc_id"), F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    return encoded.select(F.col("id").alias("doc_id"), F.size("piece_ids").alias("n_pieces"), "piece_ids", "decodes")
 
 
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,6 +177,27 @@ def test_dropout_pieces_decode_to_the_text(spark):
     plain = SentencePieceProcessor(model_file=file)
     assert all(results[0][i]["piece_ids"] == plain.encode(t or "") for i, t in enumerate(ODD) if "▁" not in (t or ""))
     assert results[1] != results[2]
+    assert all(r["decodes"] for rows in results for r in rows.values())
+
+
+def test_dropout_varies_with_document_repeat_and_place(spark):
+    file = vocabulary("piece_bpe_32k.model")
+    docs = spark.createDataFrame([(i, n, "international " * 300) for i in (1, 2, None) for n in (1, 2)],
+                                 "doc_id long, copy int, text string")
+    rows = merge_dropout.encode(docs, file, repeat_col="copy").collect()
+    assert len({tuple(r["piece_ids"]) for r in rows}) == 6 and all(r["decodes"] for r in rows)
+    again = merge_dropout.encode(docs.repartition(4), file, repeat_col="copy").collect()
+    assert sorted(map(str, rows)) == sorted(map(str, again))
+
+    # The share of words that keep all their merges is that of independent skips.
+    model = merge_dropout.PieceModel(file)
+    plain, merges = model.encode_part(" international")
+    keys = np.random.default_rng(6).integers(0, 1 << 63, 20_000).astype("u8")
+    found = merge_dropout.Splitter(model, 0.1).split([" international"] * len(keys), keys)
+    assert len(set(found)) > 20 and found.count(plain) / len(keys) >= 0.9 ** merges - 0.02
+    # Forgetting changes no result.
+    small = merge_dropout.Splitter(model, 0.1, most=10)
+    assert [x for k in range(0, 2000, 50) for x in small.split([" international"] * 50, keys[k:k + 50])] == found[:2000]
 
 
 def test_fingerprints_show_edits(spark):
