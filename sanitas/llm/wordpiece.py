@@ -27,13 +27,15 @@ PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 class PieceCounter:
     """Trie of ``pieces`` with failure links and counts of popped pieces.
 
-    A word that no sequence of longest pieces covers counts as one unknown piece.
+    The last piece of a word may lack the word-end mark: a mark left over counts
+    nothing.  A word with a character that no piece covers counts as one unknown
+    piece.
     """
 
     def __init__(self, pieces):
         self.next: list[dict[str, int]] = [{}]
         whole = [False]
-        for piece in pieces:
+        for piece in (*pieces, END):
             node = 0
             for c in piece:
                 if c not in self.next[node]:
@@ -43,12 +45,13 @@ class PieceCounter:
                 node = self.next[node][c]
             whole[node] = node > 0
         self.link, self.popped = [-1] * len(whole), [0] * len(whole)
+        mark = self.next[0][END]
         level = [(0, c, child) for c, child in self.next[0].items()]
         while level:
             below = []
             for parent, c, node in level:
                 if whole[node]:
-                    self.link[node], self.popped[node] = 0, 1
+                    self.link[node], self.popped[node] = 0, int(node != mark)
                 else:
                     left, popped = self.link[parent], self.popped[parent]
                     while left >= 0 and c not in self.next[left]:

@@ -164,6 +164,17 @@ def test_piece_counts_are_greedy(spark):
     assert rows[0]["n_pieces"] == rows[1]["n_pieces"] == 0 and rows[6]["n_pieces"] == 20_000
 
 
+def test_last_piece_may_lack_the_word_end():
+    pieces = wordpiece.read_pieces(vocabulary("word_bpe_49k.json"))
+    counter, known = wordpiece.PieceCounter(pieces), set(pieces)
+    for word in ("teteber", "shou", "the", "q" * 500):
+        left, n = word + wordpiece.END, 0
+        while left not in ("", wordpiece.END):
+            left, n = left[max(k for k in range(1, len(left) + 1) if left[:k] in known):], n + 1
+        assert counter.count(word + wordpiece.END) == n
+    assert counter.count("teteber" + wordpiece.END) > 1
+
+
 def test_dropout_pieces_decode_to_the_text(spark):
     from sentencepiece import SentencePieceProcessor
     file = vocabulary("piece_bpe_32k.model")
