@@ -83,8 +83,8 @@ def scan(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     base_labels, labels (sorted, comma-joined, empty without any) and score,
     the share of a notice's rare words, weighted by rarity, that stood where
     the notice has them (1 for a phrase, 0 without a find).  A notice counts if
-    that share reaches ``least_share`` and its key phrase is there.  A null text
-    is an empty one.
+    that share reaches ``least_share`` and its key phrase is there, also if the
+    text begins in the middle of the notice.  A null text is an empty one.
     """
     labels = sorted({label for label, *_ in (*phrases, *notices)})
     words = _words(docs, id_col, text_col)
@@ -105,7 +105,7 @@ def scan(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     found = (places.withColumn("start", start.cast("long")).withColumn("agreeing", agreeing)
              .withColumn("share", weight(F.col("agreeing")) / weight(F.col("places")))
              # Several rare words find the same place; it counts for the rarest of them.
-             .withColumn("hit", F.coalesce(has_key & (F.col("share") >= least_share) & (F.col("start") >= 0)
+             .withColumn("hit", F.coalesce(has_key & (F.col("share") >= least_share)
                                            & (F.get("agreeing", F.lit(0))["offset"] == F.col("offset")), F.lit(False))))
     base = F.col("hit") & F.col("base")
     bits = lambda which: F.coalesce(F.bit_or(F.when(which, F.col("label"))), F.lit(0))

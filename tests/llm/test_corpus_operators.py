@@ -78,6 +78,12 @@ def test_license_places(spark):
     assert rows[len(texts) - 2]["labels"] == "mit" and rows[len(texts) - 1]["labels"] == "apache-2.0"
 
 
+def test_license_notice_cut_off_by_the_start_of_the_text(spark):
+    notice = "Apache License Version 2.0, January 2004"
+    rows = by_id(licenses.scan(spark, documents(spark, [notice, f"See this: {notice}"] + ["licensed under the usual terms"] * 20)))
+    assert rows[0]["labels"] == rows[1]["labels"] == "apache-2.0" and rows[0]["n_base"] == 0 and rows[2]["labels"] == ""
+
+
 def test_page_verdicts(spark):
     urls = [None, "", "no address", "http://A.Example.NET/en/x?q", "https://b.net", "http://b.net/x#y", "ftp://x.org/fr/",
             *["http://bad.example.com/p"] * 60, *["http://good.example.com/p"] * 60]
