@@ -8,13 +8,47 @@ how much the groups of each level differ.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm.common import ascii_lower, stored
 
-# Suffixes of two labels under which domains are registered; any other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za")
+# Where Linux distributions install the list of publicsuffix.org.
+SUFFIX_FILE = "/usr/share/publicsuffix/public_suffix_list.dat"
+
+
+def public_suffixes(spark: SparkSession) -> DataFrame:
+    """The public suffix list of the file that PUBLIC_SUFFIX_FILE names, or else of the installed one: rule."""
+    with open(os.environ.get("PUBLIC_SUFFIX_FILE", SUFFIX_FILE), encoding="utf-8") as f:
+        rules = {line.split()[0] for line in f if line.strip() and not line.startswith("//")}
+    # Hosts may be written in Unicode or in its ASCII form.
+    ascii_form = lambda rule: ".".join(x if x.isascii() else x.encode("idna").decode() for x in rule.split("."))
+    return spark.createDataFrame([(r,) for r in sorted(rules | set(map(ascii_form, rules)))], "rule string")
+
+
+def with_domains(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add suffix, the longest public one, and domain, which has one label more, to rows of different ``host``.
+
+    A rule is a suffix; ``*.`` before it stands for any one label, and ``!``
+    marks a name that is registered although such a rule fits it.  Without a
+    rule the last label is the suffix.  A host that is a suffix is its own domain.
+    """
+    name = F.regexp_replace("rule", r"^(\*\.|!)", "")
+    more = F.when(F.col("rule").startswith("!"), -1).when(F.col("rule").startswith("*."), 1).otherwise(0)
+    rules = suffixes.select(name.alias("ending"), (F.size(F.split(name, r"\.")) + more).alias("length"),
+                            (more == -1).alias("exception"))
+    labels = F.split("host", r"\.")
+    last = lambda n: F.when(F.size(labels) > n, F.array_join(F.slice(labels, -n, n), ".")).otherwise(F.col("host"))
+    endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    # The public suffixes are a few thousand, however many hosts there are.
+    fitting = (hosts.select("host", F.explode(endings).alias("ending")).join(F.broadcast(rules), "ending")
+               .groupBy("host").agg(F.coalesce(F.max(F.when(F.col("exception"), F.col("length"))), F.max("length"))
+                                    .alias("length")))
+    length = F.coalesce("length", F.lit(1))
+    return (hosts.join(fitting, "host", "left").withColumn("suffix", last(length))
+            .withColumn("domain", last(length + 1)).drop("length"))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,7 +95,7 @@ def _shrunk(groups: DataFrame, prior: str, name: str) -> DataFrame:
             .withColumn(name, (F.col("good") + F.lit(value) * F.col(prior)) / F.col(f"{name}_weight")))
 
 
-def reputations(spark: SparkSession, outcomes: DataFrame) -> DataFrame:
+def reputations(spark: SparkSession, outcomes: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Per host: rate (posterior mean share of good pages) and upper bound, from rows (host, good).
 
     good is true, false or null (not labelled); hosts without labels get their
@@ -69,12 +103,7 @@ def reputations(spark: SparkSession, outcomes: DataFrame) -> DataFrame:
     """
     counts = stored(spark, outcomes.groupBy("host").agg(
         F.count("good").alias("labelled"), F.count_if("good").alias("good")), "host-counts")
-    labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, -2, 2), ".")
-    take = F.when(two.isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
-    last = lambda n: F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")).otherwise(F.col("host"))
-    hosts = counts.withColumn("suffix", F.when(take == 2, last(2)).otherwise(last(1))) \
-                  .withColumn("domain", F.when(take == 2, last(3)).otherwise(last(2)))
+    hosts = stored(spark, with_domains(counts, suffixes), "host-domains")
     summed = [F.sum("labelled").alias("labelled"), F.sum("good").alias("good")]
     domains = hosts.groupBy("suffix", "domain").agg(*summed)
     suffixes = domains.groupBy("suffix").agg(*summed)
@@ -90,19 +119,22 @@ def reputations(spark: SparkSession, outcomes: DataFrame) -> DataFrame:
 
 
 def judge(spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id",
-          url_col: str = "url", good_col: str = "good", least_good: float = 0.5, deviations: float = 1.645) -> DataFrame:
+          url_col: str = "url", good_col: str = "good", least_good: float = 0.5, deviations: float = 1.645,
+          suffixes: DataFrame | None = None) -> DataFrame:
     """Allow or block every page address; one row per input row.
 
     Columns: id, host, path, rule (the longest fitting one, else null), verdict
     and rate.  Without a rule, a page is blocked if even the upper bound of its
     host's share of good pages (``deviations`` above the mean) stays below
     ``least_good``.  ``good_col`` is a boolean label, null where unknown.
-    Addresses that are null or have no ``://`` share the empty host.
+    Addresses that are null or have no ``://`` share the empty host.  Domains are
+    registered below ``suffixes`` (rule), by default those of ``public_suffixes``.
     """
     host, path = host_and_path(F.col(url_col))
     split = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"),
                          F.col(good_col).alias("good"))
-    known = stored(spark, reputations(spark, split.select("host", "good")), "host-reputations")
+    known = stored(spark, reputations(
+        spark, split.select("host", "good"), public_suffixes(spark) if suffixes is None else suffixes), "host-reputations")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     bound = F.least(F.col("rate") + deviations * F.col("deviation"), F.lit(1.0))
     return (split.join(known, "host").withColumn("fit", rule)

@@ -98,6 +98,19 @@ def test_page_verdicts(spark):
     assert rows[10]["rate"] < 0.1 < 0.9 < rows[80]["rate"]
 
 
+def test_domains_stand_below_public_suffixes(spark):
+    expected = {"a.b.com.cn": ("com.cn", "b.com.cn"), "x.gov.uk": ("gov.uk", "x.gov.uk"), "a.b.org": ("org", "b.org"),
+                "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "com.mx": ("com.mx", "com.mx"),
+                "a.b.unlisted": ("unlisted", "b.unlisted"), "": ("", "")}
+    found = hosts.with_domains(spark.createDataFrame([(h,) for h in expected], "host string"), hosts.public_suffixes(spark))
+    assert {r["host"]: (r["suffix"], r["domain"]) for r in found.collect()} == expected
+    urls = ["http://a.bad.com.cn/"] * 60 + ["http://a.good.com.cn/"] * 60 + ["http://new.bad.com.cn/", "http://new.good.com.cn/"]
+    pages = spark.createDataFrame([(i, u, i >= 60 if i < 120 else None) for i, u in enumerate(urls)],
+                                  "page_id long, url string, good boolean")
+    rows = by_id(hosts.judge(spark, pages, []))
+    assert rows[120]["rate"] < 0.2 < 0.8 < rows[121]["rate"]
+
+
 def test_best_matches_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [None, [], [1.0, None], [float("nan")], [float("inf")], *[[0.5, 0.25, 1.0]] * 60,
