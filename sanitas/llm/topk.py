@@ -31,7 +31,10 @@ def whole_vector(vector: Column, scale: int) -> Column:
 
 
 def _pack(rows: DataFrame, size: int, dim: int) -> DataFrame:
-    """Blocks of up to ``size`` vectors: block, ids, vectors (binary; shorter vectors end in zeros)."""
+    """Blocks of up to ``size`` vectors: block, ids, vectors (binary; shorter vectors end in zeros).
+
+    A block's number plus a vector's place in it is a number of its own for every row.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId() << 32, 0
@@ -45,7 +48,7 @@ def _pack(rows: DataFrame, size: int, dim: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part + block]), pa.array([ids.tobytes()], pa.binary()),
                      pa.array([vectors.tobytes()], pa.binary())], names=["block", "ids", "vectors"])
-                block += 1
+                block += chunk.num_rows
 
     return rows.mapInArrow(pack, "block long, ids binary, vectors binary")
 
@@ -60,7 +63,7 @@ def _scores(row: dict, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(pairs: DataFrame, k: int, dim: int, width: int, within: int | None) -> DataFrame:
-    """How many scores fall in each bin of ``width``: query_id, bin, scores.
+    """How many scores fall in each bin of ``width``: query_row, bin, scores.
 
     ``within`` is the width of the bin located before.  Bins below a block's own
     k best cannot hold the k-th best of all, and are left out.
@@ -79,10 +82,10 @@ def _count(pairs: DataFrame, k: int, dim: int, width: int, within: int | None) -
                     chosen &= (scores >= low) & (scores < low + within)
                 which, where = np.nonzero(chosen)
                 found, n = np.unique(np.stack([which, scores[which, where] // width]), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(queries[found[0]]), pa.array(found[1]), pa.array(n)],
-                                                 names=["query_id", "bin", "scores"])
+                yield pa.RecordBatch.from_arrays([pa.array(row["query_block"] + found[0]), pa.array(found[1]), pa.array(n)],
+                                                 names=["query_row", "bin", "scores"])
 
-    return pairs.mapInArrow(count, "query_id long, bin long, scores long")
+    return pairs.mapInArrow(count, "query_row long, bin long, scores long")
 
 
 def _choose(pairs: DataFrame, dim: int) -> DataFrame:
@@ -99,10 +102,10 @@ def _choose(pairs: DataFrame, dim: int) -> DataFrame:
                 chosen = ((scores > low) | (equal & (np.cumsum(equal, axis=1) <= missing))) & (scores > LOWEST)
                 which, where = np.nonzero(chosen)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(queries[which]), pa.array(candidates[where]), pa.array(scores[which, where])],
-                    names=["query_id", "vec_id", "score"])
+                    [pa.array(row["query_block"] + which), pa.array(queries[which]), pa.array(candidates[where]),
+                     pa.array(scores[which, where])], names=["query_row", "query_id", "vec_id", "score"])
 
-    return pairs.mapInArrow(choose, "query_id long, vec_id long, score long")
+    return pairs.mapInArrow(choose, "query_row long, query_id long, vec_id long, score long")
 
 
 def best_matches(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: int = 20, scale: int = 64,
@@ -112,9 +115,10 @@ def best_matches(spark: SparkSession, queries: DataFrame, candidates: DataFrame,
 
     The score is the inner product of the vectors floor(scale * x); a query never
     matches the candidate of its own id; equal scores go to the smaller id; with
-    fewer candidates all are returned.  Rows without an id and vectors that are
-    null or hold a null or non-finite component take no part; a shorter vector
-    counts as ending in zeros.  Fails if a score could exceed 2^53.
+    fewer candidates all are returned.  Every row of ``queries`` gets its own
+    matches, also if its id occurs in others.  Rows without an id and vectors
+    that are null or hold a null or non-finite component take no part; a shorter
+    vector counts as ending in zeros.  Fails if a score could exceed 2^53.
     """
     whole = lambda df: df.select(F.col(id_col).alias("id"), whole_vector(F.col(vector_col), scale).alias("vector")) \
                          .where("id is not null and vector is not null")
@@ -134,13 +138,13 @@ def best_matches(spark: SparkSession, queries: DataFrame, candidates: DataFrame,
 
     state, width, within = None, max(1, -(-2 * largest // BINS)), None
     while True:
-        counts = _count(pairs(state), k, dim, width, within).groupBy("query_id", "bin").agg(F.sum("scores").alias("scores"))
+        counts = _count(pairs(state), k, dim, width, within).groupBy("query_row", "bin").agg(F.sum("scores").alias("scores"))
         state, located = _locate(spark, counts, asked, located if within else None, k, width)
         if width == 1:
             break
         width, within = max(1, -(-width // BINS)), width
     best = _choose(pairs(state), dim)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    by_score = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -148,15 +152,15 @@ def best_matches(spark: SparkSession, queries: DataFrame, candidates: DataFrame,
 def _locate(spark: SparkSession, counts: DataFrame, asked: DataFrame, before: DataFrame | None, k: int,
             width: int) -> tuple[DataFrame, DataFrame]:
     """Find each query's bin that holds its k-th best score, and how many of its scores are still missing there."""
-    missing = counts.withColumn("missing", F.lit(k)) if before is None else counts.join(before.drop("low"), "query_id")
-    downward = Window.partitionBy("query_id").orderBy(F.desc("bin"))
+    missing = counts.withColumn("missing", F.lit(k)) if before is None else counts.join(before.drop("low"), "query_row")
+    downward = Window.partitionBy("query_row").orderBy(F.desc("bin"))
     summed = missing.withColumn("above", F.sum("scores").over(downward) - F.col("scores"))
     found = stored(spark, summed.where("above < missing and above + scores >= missing").select(
-        "query_id", (F.col("bin") * width).alias("low"), (F.col("missing") - F.col("above")).alias("missing")),
+        "query_row", (F.col("bin") * width).alias("low"), (F.col("missing") - F.col("above")).alias("missing")),
         "topk-located")
     # Back into the order of the packed ids; a query with fewer than k candidates takes all.
-    ids = asked.select("query_block", "query_ids").mapInArrow(_unpack, "query_block long, nth int, query_id long")
-    state = (ids.join(found, "query_id", "left").groupBy("query_block").agg(F.array_sort(F.collect_list(F.struct(
+    ids = asked.select("query_block", "query_ids").mapInArrow(_unpack, "query_block long, nth int, query_row long")
+    state = (ids.join(found, "query_row", "left").groupBy("query_block").agg(F.array_sort(F.collect_list(F.struct(
         "nth", F.coalesce("low", F.lit(LOWEST)).alias("low"), F.coalesce("missing", F.lit(k)).alias("missing")))).alias("s"))
         .select("query_block", F.col("s.low").alias("lows"), F.col("s.missing").alias("missing")))
     return stored(spark, state, "topk-state"), found
@@ -167,5 +171,6 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids in zip(*(c.to_pylist() for c in batch.columns)):
             ids = np.frombuffer(ids, "i8")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), block)), pa.array(np.arange(len(ids), dtype="i4")), pa.array(ids)],
-                names=["query_block", "nth", "query_id"])
+                [pa.array(np.full(len(ids), block)), pa.array(np.arange(len(ids), dtype="i4")),
+                 pa.array(block + np.arange(len(ids)))],
+                names=["query_block", "nth", "query_row"])

@@ -111,6 +111,14 @@ def test_domains_stand_below_public_suffixes(spark):
     assert rows[120]["rate"] < 0.2 < 0.8 < rows[121]["rate"]
 
 
+def test_repeated_queries_get_all_their_matches(spark):
+    vectors = spark.createDataFrame([(i, [float(i)]) for i in range(40)], "vec_id long, embedding array<float>")
+    queries = spark.createDataFrame([(100, [1.0]), (100, [1.0]), (100, [-1.0])], vectors.schema)
+    found = topk.best_matches(spark, queries, vectors, k=20, query_block=2).collect()
+    assert sorted(r["vec_id"] for r in found) == sorted([*range(20, 40)] * 2 + [*range(20)])
+    assert sorted(r["rank"] for r in found) == sorted([*range(1, 21)] * 3)
+
+
 def test_best_matches_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [None, [], [1.0, None], [float("nan")], [float("inf")], *[[0.5, 0.25, 1.0]] * 60,
