@@ -16,24 +16,34 @@ from sanitas.llm.common import stored
 from sanitas.llm.queries import TOXIC_FROM, tokenizer_file, toxicity_classifier
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number of its own for every row, as ids may be missing or repeat."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that do not score as toxic."""
-    return toxicity.keep_clean(docs, toxicity_classifier(spark, docs, data_dir), TOXIC_FROM)
+    """Documents that do not score as toxic, with a row key that is stored with them."""
+    clean = toxicity.keep_clean(docs, toxicity_classifier(spark, docs, data_dir), TOXIC_FROM)
+    return clean.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest id from each group that shares 80 % of its five-word shingles."""
-    grouped = near_duplicates.group(spark, docs)
+    """The first row of each group of documents that share 80 % of their five-word shingles."""
+    docs = with_row_key(spark, docs)
+    grouped = near_duplicates.group(spark, docs, "row_key")
     repeats = stored(spark, grouped.where("id != component").select(F.col("id").alias("repeat")), "repeats")
-    return docs.join(repeats, F.col("doc_id") == F.col("repeat"), "anti")
+    return docs.join(repeats, F.col("row_key") == F.col("repeat"), "anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, 0 to 3 times; the last one taken of a source is rounded."""
-    _, taken = mixture.mix(spark, docs)
+    docs = with_row_key(spark, docs)
+    _, taken = mixture.mix(spark, docs, "row_key")
     copies = taken.select(F.col("id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")) \
                   .where("copies > 0")
-    return docs.join(stored(spark, copies, "copies"), F.col("doc_id") == F.col("taken_id")) \
+    return docs.join(stored(spark, copies, "copies"), F.col("row_key") == F.col("taken_id")) \
                .select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sanitas.llm import (deobfuscation, hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk,
                          toxicity, wordpiece)
 
@@ -53,6 +54,15 @@ def test_mixture_meets_its_targets(spark):
     assert positions > 100 and pieces.agg(F.sum("words")).first()[0] == sum(r["taken"] for r in rows.values())
 
 
+def test_stages_keep_rows_with_missing_or_repeated_ids(spark):
+    texts = [f"text {i} " + " ".join(f"w{i}x{j}" for j in range(50)) for i in range(30)]
+    docs = spark.createDataFrame([(None if i < 10 else 1 if i < 20 else i, t, "a") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.unionAll(docs), "").count() == 30
+    copies = [r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert sorted(copies) == sorted(texts)
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 400), (None, 0)], "source string, size long")
     found = {r["source"]: r["target"] for r in mixture.source_targets(sizes).collect()}
