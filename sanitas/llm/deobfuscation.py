@@ -31,7 +31,8 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 # Costs of the channel, in nats.
 AS_LETTER, AS_SYMBOL, DROP_SYMBOL, DROP_REPEAT, DROP_SPACE, KEEP_SPACE = 1.0, 5.0, 8.0, 1.0, 0.5, 4.0
 
-LONGEST = 40  # longer words are keys or addresses, not disguises
+LONGEST = 40  # characters; longer strings are several words joined by punctuation, or hardly repeat
+PART = re.compile(r"[\w@$!|+]+")
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:([ .*_-])[^\W_])(?:\1[^\W_]){2,}(?![^\W_])")
 DECORATION = re.compile(r"([^\w\s])\1{2,}")
 DISGUISED = re.compile(r"[^\W\d_][0-9@$|+!]+[^\W\d_]|^[0-9@$|+!]+[^\W\d_]|[^\W\d_][0-9@$|+]+$|([^\W\d_])\1\1")
@@ -123,7 +124,14 @@ class Restorer:
     def restore_word(self, word: str) -> str:
         """A lower-case word without decoration (a symbol three times or more) and disguise."""
         word = DECORATION.sub("", word)
-        return self.read(word) if len(word) <= LONGEST and DISGUISED.search(word) else word
+        if len(word) > LONGEST:
+            return PART.sub(lambda m: self._restore_part(m[0]), word)
+        return self._restore_part(word)
+
+    def _restore_part(self, part: str) -> str:
+        if not DISGUISED.search(part):
+            return part
+        return self.read(part) if len(part) <= LONGEST else self._read(part)
 
 
 def restore(docs: DataFrame, restorer: Restorer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -287,6 +287,8 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
     assert sum((rows[i]["score"] >= 0.7) == toxic[i] for i in held_out) >= 0.98 * len(held_out)
     assert rows[600]["score"] == rows[601]["score"] < 0.5 and rows[602]["score"] >= 0.7
     assert classifier.restorer.restore_word("w0rthless###") == "worthless"
+    assert classifier.restorer.restore_word(",".join(["w0rthless"] * 9)) == ",".join(["worthless"] * 9)
+    assert classifier.restorer.restore_word("worthles" + "s" * 90) in ("worthles", "worthless")
     unlabelled = toxicity.fit(spark, docs, labels.where("false"))
     assert {r["score"] for r in toxicity.score(docs, unlabelled).collect()} == {0.0}
 
