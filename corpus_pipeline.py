@@ -38,18 +38,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, 0 to 3 times; the last one taken of a source is rounded."""
+    """Each document as often as the mix takes it, 0 to 3 times, in the order of the mix.
+
+    The last one taken of a source is rounded.  Each copy has its number and its position.
+    """
     docs = with_row_key(spark, docs)
-    _, taken = mixture.mix(spark, docs, "row_key")
-    copies = taken.select(F.col("id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")) \
-                  .where("copies > 0")
-    return docs.join(stored(spark, copies, "copies"), F.col("row_key") == F.col("taken_id")) \
-               .select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    pieces, _ = mixture.mix(spark, docs, "row_key")
+    copies = pieces.groupBy(F.col("id").alias("taken_id"), "size", F.col("repeat").alias("copy")) \
+                   .agg(F.sum("words").alias("words"), F.min("position").alias("position")) \
+                   .where("2 * words >= size").select("taken_id", "copy", "position")
+    return docs.join(stored(spark, copies, "copies"), F.col("row_key") == F.col("taken_id")).drop("taken_id") \
+               .orderBy("position", "row_key")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document of the mix, with merge dropout that differs between the copies of a document."""
-    encoded = merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"), repeat_col="copy")
+    """Piece ids of every document of the mix, with merge dropout that differs between the copies of a document, and their positions."""
+    encoded = merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"), repeat_col="copy",
+                                   kept=("position",))
     return encoded.withColumnRenamed("id", "doc_id")
 
 

@@ -191,13 +191,14 @@ def _splitter(model_file: str, dropout: float) -> Splitter:
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id",
-           text_col: str = "text", repeat_col: str | None = None) -> DataFrame:
+           text_col: str = "text", repeat_col: str | None = None, kept: tuple[str, ...] = ()) -> DataFrame:
     """Piece ids of every text: id, piece_ids (array of int), decodes; one row per input row.
 
     A null or empty text has no pieces.  Characters that are no piece are
     written as their UTF-8 bytes, so every text can be decoded exactly;
     ``decodes`` says whether the ids gave back the text.  Rows of the same id
-    and text get the same pieces unless ``repeat_col`` tells them apart.
+    and text get the same pieces unless ``repeat_col`` tells them apart.  The
+    columns ``kept`` follow as they are.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -213,11 +214,13 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
         ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype="i4")
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
         decodes = [a == (b or "") for a, b in zip(_model(model_file).decode(ids), texts)]
-        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), ids, pa.array(decodes, pa.bool_())],
-                                          names=["id", "piece_ids", "decodes"])
+        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), ids, pa.array(decodes, pa.bool_()),
+                                           *batch.columns[3:]], names=["id", "piece_ids", "decodes", *kept])
 
     key = F.xxhash64(F.lit(seed), id_col, text_col, *([repeat_col] if repeat_col else []))
-    return map_rows(docs.select(id_col, text_col, key.alias("key")), run, "id long, piece_ids array<int>, decodes boolean")
+    schema = ", ".join(["id long, piece_ids array<int>, decodes boolean",
+                        *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)])
+    return map_rows(docs.select(id_col, text_col, key.alias("key"), *kept), run, schema)
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "id", ids_col: str = "piece_ids") -> DataFrame:

@@ -65,7 +65,7 @@ def slot_plan(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def schedule(plan: DataFrame, block_words: int) -> DataFrame:
-    """One row per slot: position, source, block and how many of the block's words the slot takes."""
+    """One row per slot: position, source, block, its repeat (from 1) and how many of the block's words it takes."""
     chunks = (plan.where("slots > 0")
               .select("*", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOTS_PER_CHUNK})")).alias("chunk"))
               .repartition("source", "chunk"))
@@ -75,7 +75,7 @@ def schedule(plan: DataFrame, block_words: int) -> DataFrame:
     epoch = F.floor(F.col("rank") / F.col("blocks"))
     return slots.select(
         F.expr("cast(conv(reverse(lpad(bin(first_slot + rank), bits, '0')), 2, 10) as bigint)").alias("position"),
-        "source", block.alias("block"),
+        "source", block.alias("block"), (epoch + 1).cast("int").alias("repeat"),
         F.least(F.lit(block_words), F.col("words") - epoch * F.col("source_size") - block * block_words)
         .cast("long").alias("quota"))
 
@@ -85,9 +85,10 @@ def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
         block_words: int = 1024, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Plan the mix; returns (pieces, documents).
 
-    pieces: position in the mix, id, first_word and words: what to read, in
-    order.  documents: one row per input row with id, size, source_size, target
-    and taken (words the mix takes of it, repeats counted).  A null text has
+    pieces: position in the mix, id, size, repeat (from 1), first_word and words:
+    what to read, in order.  documents: one row per input row with id, size,
+    source_size, target, taken (words the mix takes of it, repeats counted) and
+    position (its first one in the mix, null if it is not taken).  A null text has
     size 0; a document of size 0 is taken 0 times; null is a source of its own.
     An empty table gives empty results.  Rows that repeat are documents of
     their own.  Reruns on the same rows and seed give the same mix.
@@ -128,9 +129,9 @@ def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
              .withColumn("words", F.when(F.col("quota").isNotNull(), F.greatest(
                  F.least("ends", "quota") - F.col("begins"), F.lit(0))).otherwise(0)))
     pieces = taken.where("words > 0").select(
-        "position", "id", (F.col("in_block") * block_words + F.col("begins") - F.col("start")).alias("first_word"),
+        "position", "id", "size", "repeat", (F.col("in_block") * block_words + F.col("begins") - F.col("start")).alias("first_word"),
         "words")
     documents = (taken.groupBy("source", "part", "nth", "id", "size", "source_size", "target")
-                 .agg(F.sum("words").alias("taken"))
-                 .select("id", "size", "source_size", "target", "taken"))
+                 .agg(F.sum("words").alias("taken"), F.min(F.when(F.col("words") > 0, F.col("position"))).alias("position"))
+                 .select("id", "size", "source_size", "target", "taken", "position"))
     return pieces, documents

@@ -54,6 +54,20 @@ def test_mixture_meets_its_targets(spark):
     assert positions > 100 and pieces.agg(F.sum("words")).first()[0] == sum(r["taken"] for r in rows.values())
 
 
+def test_mix_is_written_in_its_order(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 700, "abc"[i % 3]) for i in range(90)], "doc_id long, text string, source string")
+    pieces, mixed = mixture.mix(spark, docs)
+    first = {r["id"]: r["first"] for r in pieces.groupBy("id").agg(F.min("position").alias("first")).collect()}
+    assert {r["id"]: r["position"] for r in mixed.collect() if r["taken"]} == first
+    rows = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert [r["position"] for r in rows] == sorted(r["position"] for r in rows)
+    # Sources alternate, and repeats of a document stand apart.
+    assert all(len({r["source"] for r in rows[i:i + 20]}) > 1 for i in range(0, len(rows) - 20, 20))
+    assert len({(r["doc_id"], r["copy"]) for r in rows}) == len(rows) > len({r["position"] for r in rows}) / 2
+    encoded = corpus_pipeline.encode_pieces(spark, spark.createDataFrame(rows), "").collect()
+    assert sorted(r["position"] for r in encoded) == [r["position"] for r in rows]
+
+
 def test_stages_keep_rows_with_missing_or_repeated_ids(spark):
     texts = [f"text {i} " + " ".join(f"w{i}x{j}" for j in range(50)) for i in range(30)]
     docs = spark.createDataFrame([(None if i < 10 else 1 if i < 20 else i, t, "a") for i, t in enumerate(texts)],
