@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm import hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk, toxicity, wordpiece
+from sanitas.llm import (filter_audit, hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk,
+                         toxicity, wordpiece)
 from sanitas.llm.common import table
 
 # Sites to keep out or to keep, whatever their reputation: (verdict, host/path).
@@ -121,3 +122,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity_classifier(spark, docs, data_dir))
     return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can be applied."""
+    labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"),
+                                                     (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(spark, filter_audit.corpus_failures(table(spark, data_dir, "documents"), labels))
