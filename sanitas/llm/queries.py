@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm import (filter_audit, hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk,
-                         toxicity, wordpiece)
+                         toxicity, word_table, wordpiece)
 from sanitas.llm.common import table
 
 # Sites to keep out or to keep, whatever their reputation: (verdict, host/path).
@@ -129,3 +129,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"),
                                                      (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.audit(spark, filter_audit.corpus_failures(table(spark, data_dir, "documents"), labels))
+
+
+def word_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and checksums of every document's token ids, and of the text that they decode to."""
+    file = tokenizer_file("word_bpe_49k.json")
+    decoded = word_table.decode(word_table.encode(table(spark, data_dir, "documents"), file), file)
+    return decoded.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
