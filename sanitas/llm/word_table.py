@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from sanitas.llm.common import map_rows
 
+COMPRESSION = pa.Codec("zstd", compression_level=6)
 BLOCK_BYTES = 1 << 25  # of text; a longer text is a block of its own
-BLOCKS = "block long, doc_ids array<long>, ends array<long>, places binary, words binary"
+BLOCKS = "block long, doc_ids array<long>, ends array<long>, places binary, n_words int, words_bytes int, words binary"
 # A letter or digit never shares a piece with the punctuation after it.
 PUNCTUATED = re.compile(rb"([A-Za-z0-9])([.,;:!?])")
 
@@ -57,11 +58,11 @@ class _Places(dict):
 
 def _packed(places: np.ndarray) -> bytes:
     """Numbers by their bytes, the lowest ones first, which compresses better than number by number."""
-    return pa.compress(places.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+    return COMPRESSION.compress(places.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), asbytes=True)
 
 
 def _unpacked(packed: bytes, count: int) -> np.ndarray:
-    planes = pa.decompress(packed, decompressed_size=4 * count, codec="zstd", asbytes=True)
+    planes = COMPRESSION.decompress(packed, 4 * count, asbytes=True)
     return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(4, count).T).view("<u4").ravel()
 
 
@@ -70,8 +71,9 @@ def _block(ids: list, ends: list[int], places: array, words: _Places) -> pa.Reco
     # Named by its words, so that a block computed again meets the ids of the first attempt.
     name = xxhash.xxh3_64_intdigest(joined) - (1 << 63)
     columns = [pa.array([name]), pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
-               pa.array([_packed(np.frombuffer(places, "u4"))], pa.binary()), pa.array([joined], pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "ends", "places", "words"])
+               pa.array([_packed(np.frombuffer(places, "u4"))], pa.binary()), pa.array([len(words)], pa.int32()),
+               pa.array([len(joined)], pa.int32()), pa.array([COMPRESSION.compress(joined, asbytes=True)], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "ends", "places", "n_words", "words_bytes", "words"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +95,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per distinct word of a block, with its place among them."""
     for batch in batches:
-        for block, joined in zip(batch.column(0).to_pylist(), batch.column(4).to_pylist()):
-            words = joined.split(b" ")
+        for block, size, packed in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
+            words = COMPRESSION.decompress(packed, size, asbytes=True).split(b" ")
             for at in range(0, len(words), 100_000):
                 some = words[at:at + 100_000]
                 yield pa.RecordBatch.from_arrays(
@@ -127,6 +129,8 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     ids, like an empty one; an empty table gives no rows.
     """
 
+    kind = np.dtype("<u2" if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4")  # while ids travel
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None, b""  # equal words follow one another, also from one batch to the next
         for batch in batches:
@@ -134,7 +138,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             words = column.dictionary.to_pylist()
             new = words[1:] if words[:1] == [last[0]] else words
             texts = [w.decode("utf-8", "replace") for w in new]
-            found = [array("I", e.ids).tobytes()
+            found = [array(kind.char, e.ids).tobytes()
                      for e in _tokenizer(tokenizer_file).encode_batch_fast(texts, add_special_tokens=False)]
             found = [last[1]] * (len(words) - len(new)) + found
             if words:
@@ -146,12 +150,13 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         places, first = np.unique(answers["place"].to_numpy(), return_index=True)
         known = answers["ids"].combine_chunks().take(pa.array(first))
         done = []
-        for _, doc_ids, ends, packed, words in zip(*(c.to_pylist() for c in blocks.columns)):
-            if len(places) != words.count(b" ") + 1:
+        for doc_ids, ends, packed, n_words in zip(*(c.to_pylist() for c in blocks.columns[1:5])):
+            if len(places) != n_words:
                 raise RuntimeError("ids of a block's words are missing")
             found = known.take(pa.array(_unpacked(packed, ends[-1])))
-            bounds = np.frombuffer(found.buffers()[1], "i4")[np.array([0, *ends])]
-            texts = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), found.buffers()[2]])
+            bounds = np.frombuffer(found.buffers()[1], "i4")[np.array([0, *ends])] // kind.itemsize
+            ids = np.frombuffer(found.buffers()[2], kind, bounds[-1]).astype("<u4")
+            texts = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
             done.append(pa.table([pa.array(doc_ids, pa.int64()), texts], names=["id", "ids"]))
         return pa.concat_tables(done) if done else pa.table([pa.array([], pa.int64()), pa.array([], pa.binary())], names=["id", "ids"])
 
