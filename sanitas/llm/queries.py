@@ -133,7 +133,6 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and checksums of every document's token ids, and of the text that they decode to."""
-    file = tokenizer_file("word_bpe_49k.json")
-    decoded = word_table.decode(word_table.encode(table(spark, data_dir, "documents"), file), file)
+    decoded = word_table.encode(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), decoded=True)
     return decoded.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.llm.common import map_rows
+from sanitas.llm.common import SLICE_ROWS, map_rows
 
 COMPRESSION = pa.Codec("zstd", compression_level=6)
 BLOCK_BYTES = 1 << 25  # of text; a longer text is a block of its own
@@ -122,14 +122,24 @@ def _pieces(tokenizer_file: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _texts(ids: pa.BinaryArray, tokenizer_file: str) -> pa.Array:
+    """The pieces of each row of ids with spaces between them."""
+    ends = np.cumsum([0, *pc.binary_length(ids).to_numpy() // 4], dtype="i4")
+    pieces = _pieces(tokenizer_file).take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4")))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces), " ")
+
+
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Token ids of every text: id, ids (32-bit little-endian unsigned integers one after the other).
 
     One row per input row, also where ids are null or repeat.  A null text has no
-    ids, like an empty one; an empty table gives no rows.
+    ids, like an empty one; an empty table gives no rows.  With ``decoded`` the
+    column text holds what ``decode`` makes of the ids, without another pass.
     """
-
     kind = np.dtype("<u2" if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4")  # while ids travel
+    result = "id long, ids binary" + (", text string" if decoded else "")
+    columns = pa.schema([("id", pa.int64()), ("ids", pa.binary()), *([("text", pa.string())] if decoded else [])])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None, b""  # equal words follow one another, also from one batch to the next
@@ -153,19 +163,24 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         for doc_ids, ends, packed, n_words in zip(*(c.to_pylist() for c in blocks.columns[1:5])):
             if len(places) != n_words:
                 raise RuntimeError("ids of a block's words are missing")
-            found = known.take(pa.array(_unpacked(packed, ends[-1])))
-            bounds = np.frombuffer(found.buffers()[1], "i4")[np.array([0, *ends])] // kind.itemsize
-            ids = np.frombuffer(found.buffers()[2], kind, bounds[-1]).astype("<u4")
-            texts = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
-            done.append(pa.table([pa.array(doc_ids, pa.int64()), texts], names=["id", "ids"]))
-        return pa.concat_tables(done) if done else pa.table([pa.array([], pa.int64()), pa.array([], pa.binary())], names=["id", "ids"])
+            stand = _unpacked(packed, ends[-1])
+            # A few documents at a time, so that a block never has all its ids and pieces in memory.
+            for at in range(0, len(ends), SLICE_ROWS):
+                bounds = np.array([ends[at - 1] if at else 0, *ends[at:at + SLICE_ROWS]])
+                found = known.take(pa.array(stand[bounds[0]:bounds[-1]]))
+                bounds = np.frombuffer(found.buffers()[1], "i4")[bounds - bounds[0]] // kind.itemsize
+                ids = np.frombuffer(found.buffers()[2] or b"", kind, bounds[-1]).astype("<u4")
+                ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
+                some = [pa.array(doc_ids[at:at + SLICE_ROWS], pa.int64()), ids]
+                done.append(pa.RecordBatch.from_arrays([*some, *([_texts(ids, tokenizer_file)] if decoded else [])], schema=columns))
+        return pa.Table.from_batches(done, columns)
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     # Both uses below read this one shuffle.
     blocks = texts.mapInArrow(_blocks, BLOCKS).repartition("block")
     wanted = blocks.mapInArrow(_wanted, "word binary, block long, place int")
     answers = wanted.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, place int, ids binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(put_back, "id long, ids binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(put_back, result)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "id", ids_col: str = "ids") -> DataFrame:
@@ -176,11 +191,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "id", ids_col:
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        column = batch.column(1).fill_null(b"")
-        sizes = pc.binary_length(column).to_numpy() // 4
-        ends = pa.array(np.cumsum([0, *sizes], dtype="i4"))
-        pieces = _pieces(tokenizer_file).take(pa.array(np.frombuffer(b"".join(column.to_pylist()), "<u4")))
-        texts = pc.binary_join(pa.ListArray.from_arrays(ends, pieces), " ")
-        return pa.RecordBatch.from_arrays([batch.column(0), column, texts], names=["id", "ids", "text"])
+        ids = batch.column(1).fill_null(b"")
+        return pa.RecordBatch.from_arrays([batch.column(0), ids, _texts(ids, tokenizer_file)], names=["id", "ids", "text"])
 
     return map_rows(encoded.select(F.col(id_col).cast("long"), ids_col), run, "id long, ids binary, text string")

@@ -39,6 +39,7 @@ def test_ids_and_texts_equal_those_of_whole_texts(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Counter((r[0], *whole(r[1])) for r in rows)
     assert Counter(map(tuple, word_table.decode(word_table.encode(docs, file), file).collect())) == expected
+    assert Counter(map(tuple, word_table.encode(docs, file, decoded=True).collect())) == expected
 
 
 def test_small_and_repeated_blocks(spark):
