@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm import (filter_audit, hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records, topk,
-                         toxicity, word_table, wordpiece)
+from sanitas.llm import (filter_audit, hosts, licenses, merge_dropout, merkle, mixture, near_duplicates, records,
+                         token_alignment, topk, toxicity, word_table, wordpiece)
 from sanitas.llm.common import table
 
 # Sites to keep out or to keep, whatever their reputation: (verdict, host/path).
@@ -136,3 +136,10 @@ def word_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = word_table.encode(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), decoded=True)
     return decoded.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_alignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in every document."""
+    aligned = token_alignment.align(spark, table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("id", "doc_id")

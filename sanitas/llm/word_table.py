@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.llm.common import SLICE_ROWS, map_rows
+from sanitas.llm.packing import COMPRESSION, packed, unpacked
 
-COMPRESSION = pa.Codec("zstd", compression_level=6)
 BLOCK_BYTES = 1 << 25  # of text; a longer text is a block of its own
 BLOCKS = "block long, doc_ids array<long>, ends array<long>, places binary, n_words int, words_bytes int, words binary"
 # A letter or digit never shares a piece with the punctuation after it.
@@ -56,22 +56,12 @@ class _Places(dict):
         return place
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Numbers by their bytes, the lowest ones first, which compresses better than number by number."""
-    return COMPRESSION.compress(places.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), asbytes=True)
-
-
-def _unpacked(packed: bytes, count: int) -> np.ndarray:
-    planes = COMPRESSION.decompress(packed, 4 * count, asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(4, count).T).view("<u4").ravel()
-
-
 def _block(ids: list, ends: list[int], places: array, words: _Places) -> pa.RecordBatch:
     joined = b" ".join(words)
     # Named by its words, so that a block computed again meets the ids of the first attempt.
     name = xxhash.xxh3_64_intdigest(joined) - (1 << 63)
     columns = [pa.array([name]), pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
-               pa.array([_packed(np.frombuffer(places, "u4"))], pa.binary()), pa.array([len(words)], pa.int32()),
+               pa.array([packed(np.frombuffer(places, "u4"))], pa.binary()), pa.array([len(words)], pa.int32()),
                pa.array([len(joined)], pa.int32()), pa.array([COMPRESSION.compress(joined, asbytes=True)], pa.binary())]
     return pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "ends", "places", "n_words", "words_bytes", "words"])
 
@@ -95,8 +85,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per distinct word of a block, with its place among them."""
     for batch in batches:
-        for block, size, packed in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
-            words = COMPRESSION.decompress(packed, size, asbytes=True).split(b" ")
+        for block, size, data in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
+            words = COMPRESSION.decompress(data, size, asbytes=True).split(b" ")
             for at in range(0, len(words), 100_000):
                 some = words[at:at + 100_000]
                 yield pa.RecordBatch.from_arrays(
@@ -160,10 +150,10 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         places, first = np.unique(answers["place"].to_numpy(), return_index=True)
         known = answers["ids"].combine_chunks().take(pa.array(first))
         done = []
-        for doc_ids, ends, packed, n_words in zip(*(c.to_pylist() for c in blocks.columns[1:5])):
+        for doc_ids, ends, data, n_words in zip(*(c.to_pylist() for c in blocks.columns[1:5])):
             if len(places) != n_words:
                 raise RuntimeError("ids of a block's words are missing")
-            stand = _unpacked(packed, ends[-1])
+            stand = unpacked(data, ends[-1])
             # A few documents at a time, so that a block never has all its ids and pieces in memory.
             for at in range(0, len(ends), SLICE_ROWS):
                 bounds = np.array([ends[at - 1] if at else 0, *ends[at:at + SLICE_ROWS]])
