@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -61,7 +62,7 @@ class TokenizerPair:
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
-        self.known = Remembered(self._encode, most=300_000)
+        self.known = Remembered(self._encode, most=600_000)
         numbers = range(max(len(self.first_sizes), len(self.second_sizes)))
         self.names = pa.array([f"{i}{end}" for i in numbers for end in ",|;"], pa.binary())
 
@@ -74,7 +75,7 @@ class TokenizerPair:
         for part, a, b in zip(parts, self.first.encode_batch_fast(parts, add_special_tokens=False),
                               self.second.encode(["\n" + p for p in parts], num_threads=1)):
             same = b"".join(map(self.second_bytes.__getitem__, b[2:])) == part.encode("utf-8", "replace")
-            found.append((np.array(a.ids, "<u2").tobytes(), np.array(b[2:], "<u2").tobytes()) if same else None)
+            found.append((array("H", a.ids).tobytes(), array("H", b[2:]).tobytes()) if same else None)
         return found
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -86,7 +87,7 @@ class TokenizerPair:
             tokens = list(map(self.known.__getitem__, parts))
             if None in tokens:
                 tokens = []
-            found.append(tuple(np.frombuffer(b"".join(t[k] for t in tokens), "<u2") for k in (0, 1)))
+            found.append(tuple(np.frombuffer(b"".join(side), "<u2") for side in (zip(*tokens) if tokens else ((), ()))))
         return found
 
 
