@@ -4,8 +4,9 @@
 
 Reads menu, menu_page, menu_item and dish (Parquet, declared schemas) from
 the input folder and writes the cleaned menu (unchanged), menu_page,
-menu_item and dish to the output folder, which must not hold them yet.  With
---csv both folders hold CSV files.
+menu_item and dish to a new version of the output folder.  A rerun, also after a
+stop halfway, replaces what readers of the folder see.  With --csv both folders
+hold CSV files.
 
 Pages and dishes are written first and read back: each later step then reads
 a committed table instead of recomputing its lineage, and a lost executor
@@ -25,13 +26,20 @@ from sanitas.operators import audit, spans
 from sanitas.plans import menus
 from sanitas.sources import schemas
 from sanitas.sources.tables import MenuTables, read_menu_tables, write_table
+from sanitas.sources.versions import new_version
 
 
 def clean_tables(tables: MenuTables, output_dir: str, csv_files: dict[str, str] | None = None) -> MenuTables:
     """Run the cleaning job on ``tables``, write the four cleaned tables, return them as written.
 
-    They are written as Parquet, or as the CSV files that ``csv_files`` names.
+    They are written as Parquet, or as the CSV files that ``csv_files`` names, and
+    become the current tables of ``output_dir`` once all four are complete.
     """
+    with new_version(tables.menu.sparkSession, output_dir) as version:
+        return _write_cleaned(tables, version, csv_files)
+
+
+def _write_cleaned(tables: MenuTables, output_dir: str, csv_files: dict[str, str] | None) -> MenuTables:
     menu = write_table(tables.menu, output_dir, "menu", csv_files)
     pages = write_table(menus.repair_fk_page_menu(tables.menu_page, tables.menu),
                               output_dir, "menu_page", csv_files)
@@ -72,7 +80,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Clean the four menu tables.")
     add_csv_option(parser)
     parser.add_argument("--input", required=True, help="folder holding menu, menu_page, menu_item, dish")
-    parser.add_argument("--output", required=True, help="new folder for the cleaned tables")
+    parser.add_argument("--output", required=True, help="folder for the cleaned tables; a rerun replaces them")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("sanitas-clean").getOrCreate()
     tables = run(spark, args.input, args.output, csv_files(args.csv))

@@ -23,6 +23,7 @@ from sanitas.session import work_dir
 from sanitas.sources import schemas
 from sanitas.sources.csv import csv_path, write_csv_tables
 from sanitas.sources.tables import MenuTables, normalize_missing, read_menu_tables, read_table
+from sanitas.sources.versions import current_folder
 
 
 def _tables(spark: SparkSession, data_dir: str) -> MenuTables:
@@ -250,7 +251,7 @@ def csv_write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "csv")
     write_csv_tables({name: df for name, df in zip(MenuTables._fields, _tables(spark, data_dir))}, folder)
     return (spark.read.options(header="true", quote='"', escape='"', multiLine="true")
-            .schema(schemas.MENU_ITEM).csv(csv_path(folder, "menu_item")))
+            .schema(schemas.MENU_ITEM).csv(csv_path(current_folder(spark, folder), "menu_item")))
 
 
 def dish_date_span(spark: SparkSession, data_dir: str) -> DataFrame:

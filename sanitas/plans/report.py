@@ -2,7 +2,7 @@
 
     python -m sanitas.plans.report --input DIR                     one dataset as it is
     python -m sanitas.plans.report --input DIR --compare DIR_2     two datasets side by side
-    python -m sanitas.plans.report --input DIR --output NEW_DIR    before and after cleaning
+    python -m sanitas.plans.report --input DIR --output OUT_DIR    before and after cleaning
 
 Prints one line per check.  A comparison adds how many offending ids are gone
 from the second dataset and how many are new in it.  Only the last form cleans
@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     parser.add_argument("--input", required=True, help="folder holding menu, menu_page, menu_item, dish")
     other = parser.add_mutually_exclusive_group()
     other.add_argument("--compare", help="folder of a second dataset")
-    other.add_argument("--output", help="new folder: clean the tables into it and count again")
+    other.add_argument("--output", help="clean the tables into this folder and count again")
     cleaning.add_csv_option(parser)
     args = parser.parse_args(argv)
     files = cleaning.csv_files(args.csv)

@@ -22,6 +22,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from sanitas.functions.parsing import parse_utc_timestamp, strip_space, utc_wall_clock
 from sanitas.functions.values import nan_to_null
+from sanitas.sources.versions import current_folder, new_version
 
 # Field values read as missing (the defaults of common dataframe CSV readers); case matters.
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -109,11 +110,16 @@ def csv_path(folder: str, name: str) -> str:
 
 
 def read_csv_tables(spark: SparkSession, folder: str, schemas: dict) -> dict:
-    """Read ``<folder>/<name>.csv`` for every table in ``schemas``."""
+    """Read ``<name>.csv`` for every table in ``schemas`` from the newest version of ``folder``."""
+    folder = current_folder(spark, folder)
     return {name: read_csv_table(spark, csv_path(folder, name), schema) for name, schema in schemas.items()}
 
 
 def write_csv_tables(tables: dict, folder: str) -> None:
-    """Write every table to its own ``<folder>/<name>.csv`` folder."""
-    for name, df in tables.items():
-        write_csv_table(df, csv_path(folder, name))
+    """Write every table to its own ``<name>.csv`` folder, in a new version of ``folder``.
+
+    Written again, also after a stop, they replace the earlier tables for ``read_csv_tables``.
+    """
+    with new_version(next(iter(tables.values())).sparkSession, folder) as version:
+        for name, df in tables.items():
+            write_csv_table(df, csv_path(version, name))

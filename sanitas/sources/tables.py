@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from sanitas.functions.values import nan_to_null
 from sanitas.sources import schemas
 from sanitas.sources.csv import read_csv_table, write_csv_table
+from sanitas.sources.versions import current_folder
 
 
 class MenuTables(NamedTuple):
@@ -44,7 +45,14 @@ def _with_stored_times(spark: SparkSession, schema: StructType, path: str) -> St
 
 
 def read_table(spark: SparkSession, folder: str, name: str, nan_as_null: bool = True) -> DataFrame:
-    """Read one table with its declared schema; NaN prices become NULL unless told otherwise."""
+    """Read one table with its declared schema; NaN prices become NULL unless told otherwise.
+
+    Of a folder that a job writes again and again, the newest version is read.
+    """
+    return _read_table(spark, current_folder(spark, folder), name, nan_as_null)
+
+
+def _read_table(spark: SparkSession, folder: str, name: str, nan_as_null: bool) -> DataFrame:
     declared = schemas.MENU_TABLES | {"item_edits": schemas.ITEM_EDITS, "new_dish": schemas.NEW_DISH}
     schema, path = declared[name], table_path(folder, name)
     if name == "menu_item":
@@ -60,10 +68,11 @@ def read_menu_tables(spark: SparkSession, folder: str, nan_as_null: bool = True,
     """Read menu, menu_page, menu_item and dish from ``folder``: Parquet, or the CSV files that ``csv_files`` names.
 
     Cleaned tables can be read as well: audit times may be parsed already, and
-    an absent high_price is NULL.
+    an absent high_price is NULL.  All four come from the same version of the folder.
     """
+    folder = current_folder(spark, folder)
     if csv_files is None:
-        return MenuTables(*(read_table(spark, folder, name, nan_as_null) for name in MenuTables._fields))
+        return MenuTables(*(_read_table(spark, folder, name, nan_as_null) for name in MenuTables._fields))
     return MenuTables(*(read_csv_table(spark, f"{folder.rstrip('/')}/{csv_files[name]}", schemas.MENU_TABLES[name],
                                        optional=schemas.OPTIONAL_COLUMNS.get(name, ())) for name in MenuTables._fields))
 

@@ -11,6 +11,7 @@ from sanitas.operators import rules
 from sanitas.plans import cleaning, report
 from sanitas.sources import schemas
 from sanitas.sources.tables import MenuTables, read_menu_tables, write_table
+from sanitas.sources.versions import current_folder
 from sanitas.streaming import edits
 
 
@@ -18,8 +19,10 @@ def test_cleaning_command(spark, sf0001, tmp_path, capsys):
     cleaning.main(["--input", sf0001, "--output", str(tmp_path / "clean")])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split(":")[0] for line in lines] == ["menu", "menu_page", "menu_item", "dish"]
-    assert sorted(os.listdir(tmp_path / "clean")) == ["dish.parquet", "menu.parquet", "menu_item.parquet",
-                                                      "menu_page.parquet"]
+    assert sorted(os.listdir(current_folder(spark, str(tmp_path / "clean")))) == [
+        "dish.parquet", "menu.parquet", "menu_item.parquet", "menu_page.parquet"]
+    cleaning.main(["--input", sf0001, "--output", str(tmp_path / "clean")])
+    assert capsys.readouterr().out.splitlines() == lines
 
 
 def test_report_command(spark, sf0001, tmp_path, capsys):

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from sanitas.plans import cleaning, menus
-from sanitas.sources.tables import MenuTables
+from sanitas.sources import csv, schemas
+from sanitas.sources.tables import MenuTables, table_path
+from sanitas.sources.versions import current_folder
 
 
 def _d(text):
@@ -149,14 +150,47 @@ def test_cleaning_empty_tables(spark, golden, tmp_path):
     assert menus.drop_audit(empty).isEmpty()
 
 
-def test_cleaning_keeps_tables_that_exist_and_reruns_agree(spark, golden, tmp_path):
-    from sanitas.operators.audit import multisets_equal
-    from sanitas.sources.tables import table_path
+def _rows(tables) -> list:
+    return [sorted(map(tuple, df.collect()), key=str) for df in tables]
+
+
+@pytest.mark.parametrize("csv_files", [None, schemas.CSV_FILES])
+def test_cleaning_again_replaces_the_tables(spark, golden, tmp_path, monkeypatch, csv_files):
     folder = str(tmp_path / "out")
-    first = [df.collect() for df in cleaning.clean_tables(golden, folder)]
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        cleaning.clean_tables(golden, folder)
-    again = cleaning.clean_tables(golden, f"{folder}-again")
-    assert [sorted(map(tuple, df.collect())) for df in again] == [sorted(map(tuple, rows)) for rows in first]
-    stored = spark.read.parquet(table_path(folder, "menu_item"))
-    assert multisets_equal([(stored, again.menu_item)])
+    expected = _rows(cleaning.clean_tables(golden, str(tmp_path / "once")))
+
+    def read() -> list:
+        now, kinds = current_folder(spark, folder), {name: df.schema for name, df in cleaned._asdict().items()}
+        return _rows(csv.read_csv_table(spark, f"{now}/{csv_files[name]}", kind) if csv_files
+                     else spark.read.schema(kind).parquet(table_path(now, name)) for name, kind in kinds.items())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    # The first run ever stops before it writes the items, then one runs through.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(cleaning.menus, "cleaned_items", stop)
+        with pytest.raises(KeyboardInterrupt):
+            cleaning.clean_tables(golden, folder, csv_files)
+    cleaned = cleaning.clean_tables(golden, folder, csv_files)
+    assert _rows(cleaned) == expected == read()
+    # A stopped run with other input leaves what readers see; a finished one replaces all of it.
+    fewer = golden._replace(menu_item=golden.menu_item.limit(0))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(cleaning.menus, "cleaned_items", stop)
+        with pytest.raises(KeyboardInterrupt):
+            cleaning.clean_tables(fewer, folder, csv_files)
+    assert read() == expected
+    cleaning.clean_tables(fewer, folder, csv_files)
+    assert read()[1] == expected[1] and read()[2:] == [[], []]
+    cleaning.clean_tables(golden, folder, csv_files)
+    assert read() == expected
+
+
+def test_csv_tables_are_replaced(spark, golden, tmp_path):
+    tables, declared = golden._asdict(), {name: df.schema for name, df in golden._asdict().items()}
+    folder = str(tmp_path / "csv")
+    csv.write_csv_tables({"dish": golden.dish.limit(1), "menu": golden.menu}, folder)
+    for _ in range(2):
+        csv.write_csv_tables(tables, folder)
+        assert _rows(csv.read_csv_tables(spark, folder, declared).values()) == _rows(golden)
