@@ -42,7 +42,7 @@ class Classifier:
 
     def __init__(self, restorer: Restorer, weights: dict[str, float], model: list[float] | None = None):
         self.restorer, self.weights, self.model = restorer, weights, model
-        self.known = Remembered(self._mark)
+        self.known = Remembered(self._mark, most=250_000)
 
     def __getstate__(self) -> tuple:
         return self.restorer, self.weights, self.model

@@ -60,12 +60,12 @@ def test_mix_is_written_in_its_order(spark):
     first = {r["id"]: r["first"] for r in pieces.groupBy("id").agg(F.min("position").alias("first")).collect()}
     assert {r["id"]: r["position"] for r in mixed.collect() if r["taken"]} == first
     rows = corpus_pipeline.mix_sources(spark, docs, "").collect()
-    assert [r["position"] for r in rows] == sorted(r["position"] for r in rows)
+    assert [r[corpus_pipeline.POSITION] for r in rows] == sorted(r[corpus_pipeline.POSITION] for r in rows)
     # Sources alternate, and repeats of a document stand apart.
     assert all(len({r["source"] for r in rows[i:i + 20]}) > 1 for i in range(0, len(rows) - 20, 20))
-    assert len({(r["doc_id"], r["copy"]) for r in rows}) == len(rows) > len({r["position"] for r in rows}) / 2
+    assert len({(r["doc_id"], r[corpus_pipeline.COPY]) for r in rows}) == len(rows) > len({r[corpus_pipeline.POSITION] for r in rows}) / 2
     encoded = corpus_pipeline.encode_pieces(spark, spark.createDataFrame(rows), "").collect()
-    assert sorted(r["position"] for r in encoded) == [r["position"] for r in rows]
+    assert sorted(r["position"] for r in encoded) == [r[corpus_pipeline.POSITION] for r in rows]
 
 
 def test_stages_keep_rows_with_missing_or_repeated_ids(spark):
@@ -77,6 +77,21 @@ def test_stages_keep_rows_with_missing_or_repeated_ids(spark):
     assert sorted(copies) == sorted(texts)
 
 
+def test_stages_allow_columns_of_any_name(spark, tmp_path):
+    names = ("repeat", "position", "copy", "taken_id", "row_key", "id", "size", "words", "component")
+    texts = [None, "", "x"] + [f"t{i // 2} " + " ".join(f"w{i // 2}x{j}" for j in range(40)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2], *range(7, 16)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    for count in (len(texts), 0):
+        folder = str(tmp_path / str(count))
+        docs.limit(count).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        encoded = corpus_pipeline.run(spark, folder).collect()
+        taken = {r["doc_id"] for r in encoded}
+        assert all(r["decodes"] for r in encoded) and taken <= {2, *range(3, 43, 2)}
+        assert len(taken) > 10 if count else not taken
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 400), (None, 0)], "source string, size long")
     found = {r["source"]: r["target"] for r in mixture.source_targets(sizes).collect()}
