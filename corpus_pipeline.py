@@ -16,46 +16,55 @@ from sanitas.llm.common import stored
 from sanitas.llm.queries import TOXIC_FROM, tokenizer_file, toxicity_classifier
 
 
+# Columns that the stages add; no column of the documents should have one of these names.
+ROW, COPY, POSITION = "_pipeline_row", "_pipeline_copy", "_pipeline_position"
+
+
 def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a stored number of its own for every row, as ids may be missing or repeat."""
-    if "row_key" in docs.columns:
+    if ROW in docs.columns:
         return docs
-    return stored(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    return stored(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that do not score as toxic, with a row key that is stored with them."""
+    """Documents that do not score as toxic, with a row key that is stored with them.
+
+    Null and empty texts are scored like others; without labels all documents stay.
+    """
     clean = toxicity.keep_clean(docs, toxicity_classifier(spark, docs, data_dir), TOXIC_FROM)
-    return clean.withColumn("row_key", F.monotonically_increasing_id())
+    return clean.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first row of each group of documents that share 80 % of their five-word shingles."""
+    """The first row of each group of documents that share 80 % of their five-word shingles.
+
+    Documents without words are no one's duplicates and stay.
+    """
     docs = with_row_key(spark, docs)
-    grouped = near_duplicates.group(spark, docs, "row_key")
-    repeats = stored(spark, grouped.where("id != component").select(F.col("id").alias("repeat")), "repeats")
-    return docs.join(repeats, F.col("row_key") == F.col("repeat"), "anti")
+    grouped = near_duplicates.group(spark, docs, ROW)
+    repeats = stored(spark, grouped.where("id != component").select(F.col("id").alias(ROW)), "repeats")
+    return docs.join(repeats, ROW, "anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, 0 to 3 times, in the order of the mix.
 
-    The last one taken of a source is rounded.  Each copy has its number and its position.
+    The last one taken of a source is rounded.  Each copy has its number and its
+    position.  Documents without words have nothing to take and go.
     """
     docs = with_row_key(spark, docs)
-    pieces, _ = mixture.mix(spark, docs, "row_key")
-    copies = pieces.groupBy(F.col("id").alias("taken_id"), "size", F.col("repeat").alias("copy")) \
-                   .agg(F.sum("words").alias("words"), F.min("position").alias("position")) \
-                   .where("2 * words >= size").select("taken_id", "copy", "position")
-    return docs.join(stored(spark, copies, "copies"), F.col("row_key") == F.col("taken_id")).drop("taken_id") \
-               .orderBy("position", "row_key")
+    pieces, _ = mixture.mix(spark, docs, ROW)
+    copies = pieces.groupBy(F.col("id").alias(ROW), "size", F.col("repeat").alias(COPY)) \
+                   .agg(F.sum("words").alias("words"), F.min("position").alias(POSITION)) \
+                   .where("2 * words >= size").select(ROW, COPY, POSITION)
+    return docs.join(stored(spark, copies, "copies"), ROW).select(*docs.columns, COPY, POSITION).orderBy(POSITION, ROW)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every document of the mix, with merge dropout that differs between the copies of a document, and their positions."""
-    encoded = merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"), repeat_col="copy",
-                                   kept=("position",))
-    return encoded.withColumnRenamed("id", "doc_id")
+    encoded = merge_dropout.encode(docs, tokenizer_file("piece_bpe_32k.model"), repeat_col=COPY, kept=(POSITION,))
+    return encoded.withColumnsRenamed({"id": "doc_id", POSITION: "position"})
 
 
 STAGES = [
