@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.llm.common import map_rows
+from sanitas.llm.common import kept_between_tasks, map_rows
 
 SPACE = "▁"  # how pieces write a space
 # No piece goes on after a word or across a line break, so these parts are encoded one by one.
@@ -180,12 +179,12 @@ class Splitter:
         return found
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def _model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def _splitter(model_file: str, dropout: float) -> Splitter:
     return Splitter(_model(model_file), dropout)
 

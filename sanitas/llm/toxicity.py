@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,20 @@ def distinct_words(text: str | None, restorer: Restorer) -> set[str]:
     return set(restorer.join_spaced((text or "").lower()).split())
 
 
+def _marks(restorer: Restorer, weights: dict[str, float], words: list[str]) -> list[float]:
+    """The largest weight of any sequence in each word, 0 without one."""
+    get = weights.get
+    return [max((get(s, 0.0) for part in WORDS.findall(restorer.restore_word(w)) for s in sequences(part)),
+                default=0.0) for w in words]
+
+
 class Classifier:
     """Weights of letter sequences, and the logistic model of a text's marked words."""
 
     def __init__(self, restorer: Restorer, weights: dict[str, float], model: list[float] | None = None):
         self.restorer, self.weights, self.model = restorer, weights, model
-        self.known = Remembered(self._mark, most=250_000)
+        # Does not refer back to the classifier, so the words are freed with it when a task ends.
+        self.known = Remembered(partial(_marks, restorer, weights), most=250_000)
 
     def __getstate__(self) -> tuple:
         return self.restorer, self.weights, self.model
@@ -50,12 +59,6 @@ class Classifier:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
-    def _mark(self, words: list[str]) -> list[float]:
-        """The largest weight of any sequence in each word, 0 without one."""
-        get = self.weights.get
-        return [max((get(s, 0.0) for part in WORDS.findall(self.restorer.restore_word(w)) for s in sequences(part)),
-                    default=0.0) for w in words]
-
     def features(self, words: set[str]) -> list[float]:
         marks = sorted(filter(None, map(self.known.__getitem__, words)), reverse=True)
         total, size = sum(marks), math.log1p(len(words))
