@@ -134,8 +134,8 @@ def bad_year_span(t: MenuTables, low: int = YEAR_LOW, high: int = YEAR_HIGH) ->
     return flags.filter(F.col("bad_range") | F.col("inconsistent")).select("id")
 
 
-def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame) -> DataFrame:
-    """One row per item row with the five item-level check flags (never NULL).
+def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item row with the five item-level check flags (never NULL) and the columns ``kept``.
 
     Computed in one pass over the items: the pair sizes (a partial aggregate),
     the page keys and the dish bounds are each joined once, and the dish join
@@ -151,7 +151,7 @@ def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame) -> DataFra
                            F.col("highest_price").alias("_high"))
     paired = with_pages.join(bounds, with_pages["dish_id"] == bounds["_dish_key"], "left")
     return paired.select(
-        "id",
+        "id", *kept,
         F.coalesce(F.col("_group_rows") > 1, F.lit(False)).alias("duplicate_pair"),
         fails(F.col("created_at") <= F.col("updated_at")).alias("bad_time_order"),
         F.col("_page_key").isNull().alias("orphan_page"),
