@@ -53,16 +53,15 @@ def _words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def rarity(words: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """Inverse document frequency of each word of ``vocabulary`` over all rows of ``words``."""
     known = F.array(*map(F.lit, vocabulary))
-    # One count per vocabulary word reaches the driver, whatever the corpus.
-    found = dict(words.select(F.explode_outer(F.array_intersect("words", known)).alias("word"))
+    # One count per vocabulary word reaches the driver, whatever the corpus.  The empty word stands for the row itself.
+    found = dict(words.select(F.explode(F.array_append(F.array_intersect("words", known), F.lit(""))).alias("word"))
                  .groupBy("word").count().collect())
-    rows = sum(found.values())
+    rows = found.get("", 0)
     return {w: math.log((1 + rows) / (1 + found.get(w, 0))) for w in vocabulary}
 
 
 def _index(idf: dict[str, float], phrases, notices, anchors: int) -> list[tuple]:
-    """Postings (word, template, base, label bit, offset, anchors, key offset, key words) of the rarest words."""
-    labels = sorted({label for label, *_ in (*phrases, *notices)})
+    """Postings (word, template, base, label, offset, anchors, key offset, key words) of the rarest words."""
     rows = []
     for n, (label, text, *key) in enumerate((*phrases, *notices)):
         words = text.split()
@@ -70,7 +69,7 @@ def _index(idf: dict[str, float], phrases, notices, anchors: int) -> list[tuple]
         key_at = next(i for i in range(len(words)) if words[i:i + len(key_words)] == key_words)
         rarest = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:anchors if key else 1]
         places = [(i, words[i], idf[words[i]]) for i in rarest]
-        rows += [(words[i], n, not key, 1 << labels.index(label), i, places, key_at, key_words) for i in rarest]
+        rows += [(words[i], n, not key, label, i, places, key_at, key_words) for i in rarest]
     return rows
 
 
@@ -86,12 +85,11 @@ def scan(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     that share reaches ``least_share`` and its key phrase is there, also if the
     text begins in the middle of the notice.  A null text is an empty one.
     """
-    labels = sorted({label for label, *_ in (*phrases, *notices)})
     words = _words(docs, id_col, text_col)
     vocabulary = sorted({w for _, text, *_ in (*phrases, *notices) for w in text.split()})
     index = spark.createDataFrame(
         _index(rarity(words, vocabulary), phrases, notices, anchors),
-        "anchor string, template int, base boolean, label long, offset int, "
+        "anchor string, template int, base boolean, label string, offset int, "
         "places array<struct<offset:int,word:string,idf:double>>, key_at int, key array<string>")
     # The index has a few rows for each notice given as an argument: it is small whatever the corpus.
     places = (words.select("row", "id", "words", F.posexplode_outer("words").alias("pos", "word"))
@@ -108,17 +106,12 @@ def scan(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
              .withColumn("hit", F.coalesce(has_key & (F.col("share") >= least_share)
                                            & (F.get("agreeing", F.lit(0))["offset"] == F.col("offset")), F.lit(False))))
     base = F.col("hit") & F.col("base")
-    bits = lambda which: F.coalesce(F.bit_or(F.when(which, F.col("label"))), F.lit(0))
-    named = lambda mask: F.array_join(F.filter(
-        F.array(*(F.struct(F.lit(1 << i).cast("long").alias("bit"), F.lit(x).alias("label"))
-                  for i, x in enumerate(labels))),
-        lambda x: F.col(mask).bitwiseAND(x["bit"]) != 0)["label"], ",")
+    named = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return (found.groupBy("row", "id").agg(
         F.max(F.size("words")).cast("long").alias("n_words"),
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"),
-        bits(base).alias("base_mask"), bits(F.col("hit")).alias("mask"),
+        named(base).alias("base_labels"), named(F.col("hit")).alias("labels"),
         F.coalesce(F.max(F.when(F.col("hit"), F.least("share", F.lit(1.0)))), F.lit(0.0)).alias("score"))
-        .select("id", "n_words", "n_base", "first_word", "last_word", named("base_mask").alias("base_labels"),
-                named("mask").alias("labels"), "score"))
+        .drop("row"))

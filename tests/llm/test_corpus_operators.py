@@ -117,6 +117,18 @@ def test_license_places(spark):
     assert rows[len(texts) - 2]["labels"] == "mit" and rows[len(texts) - 1]["labels"] == "apache-2.0"
 
 
+def test_license_scan_takes_any_number_of_labels(spark):
+    phrases = [(f"label-{i:03d}", f"phrase w{i}") for i in range(100)]
+    texts = [" ".join(f"phrase w{i}" for i in range(100)), "phrase w7 and phrase w99", "phrase", None, "w7", "w7 w7"]
+    rows = by_id(licenses.scan(spark, documents(spark, texts), phrases=phrases, notices=()))
+    assert [rows[i]["labels"] for i in range(6)] == [",".join(p[0] for p in phrases), "label-007,label-099", "", "", "", ""]
+
+
+def test_license_rarity_counts_rows(spark):
+    words = spark.createDataFrame([(["a", "b", "a"],), (["a"],), (["c"],), ([],)], "words array<string>")
+    assert licenses.rarity(words, ["a", "b", "x"]) == {"a": math.log(5 / 3), "b": math.log(5 / 2), "x": math.log(5)}
+
+
 def test_license_notice_cut_off_by_the_start_of_the_text(spark):
     notice = "Apache License Version 2.0, January 2004"
     rows = by_id(licenses.scan(spark, documents(spark, [notice, f"See this: {notice}"] + ["licensed under the usual terms"] * 20)))
