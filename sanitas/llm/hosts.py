@@ -9,6 +9,7 @@ how much the groups of each level differ.
 from __future__ import annotations
 
 import os
+import zipfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,24 @@ from sanitas.llm.common import ascii_lower, stored
 SUFFIX_FILE = "/usr/share/publicsuffix/public_suffix_list.dat"
 
 
+def _suffix_lines(spark: SparkSession) -> list[str]:
+    file = os.environ.get("PUBLIC_SUFFIX_FILE", SUFFIX_FILE)
+    if "PUBLIC_SUFFIX_FILE" in os.environ or os.path.exists(file):
+        with open(file, encoding="utf-8") as f:
+            return f.read().splitlines()
+    # Java comes with the list as an archive of one file for each last label; a byte before each rule tells its section.
+    home = spark.sparkContext._jvm.java.lang.System.getProperty("java.home")
+    with zipfile.ZipFile(os.path.join(home, "lib", "security", "public_suffix_list.dat")) as archive:
+        return [line[1:] for name in archive.namelist() for line in archive.read(name).decode().splitlines()]
+
+
 def public_suffixes(spark: SparkSession) -> DataFrame:
-    """The public suffix list of the file that PUBLIC_SUFFIX_FILE names, or else of the installed one: rule."""
-    with open(os.environ.get("PUBLIC_SUFFIX_FILE", SUFFIX_FILE), encoding="utf-8") as f:
-        rules = {line.split()[0] for line in f if line.strip() and not line.startswith("//")}
+    """The public suffix list: rule.
+
+    It is read from the file that PUBLIC_SUFFIX_FILE names, else from the one that
+    the system has installed, else from the copy that every Java installation has.
+    """
+    rules = {line.split()[0] for line in _suffix_lines(spark) if line.strip() and not line.startswith("//")}
     # Hosts may be written in Unicode or in its ASCII form.
     ascii_form = lambda rule: ".".join(x if x.isascii() else x.encode("idna").decode() for x in rule.split("."))
     return spark.createDataFrame([(r,) for r in sorted(rules | set(map(ascii_form, rules)))], "rule string")
