@@ -3,6 +3,7 @@
 A rule names its table and one of these conditions:
 
 * ``unique``: no two rows agree in these columns (a missing value equals another one);
+  of rows that do, a repair keeps the one with the greatest value in ``newest_by``;
 * ``column`` and ``references`` ("table.key"): the column names a row of the other table;
 * ``holds``: this SQL condition is true. With ``column`` and ``references`` it may use
   both rows, as "table.column", and rows that name no other row are not judged.
@@ -36,6 +37,7 @@ class Rule(NamedTuple):
     column: str | None = None
     references: str | None = None
     holds: str | None = None
+    newest_by: str | None = None
 
 
 def tables_of(rules: Iterable[Rule]) -> set[str]:
@@ -53,8 +55,8 @@ def offending_rows(rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:
     other, _, key = rule.references.partition(".")
     if rule.holds is None:
         return orphan_rows(rows, rule.column, tables[other], key)
-    paired = rows.alias(rule.table).join(tables[other].alias(other), F.expr(f"{rule.table}.{rule.column} = {rule.references}"))
-    return paired.where(fails(F.expr(rule.holds))).select(f"{rule.table}.*")
+    named = F.expr(f"{rule.table}.{rule.column} = {rule.references}")
+    return rows.alias(rule.table).join(tables[other].alias(other), named & fails(F.expr(rule.holds)), "left_semi")
 
 
 def count_violations(rules: Iterable[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,16 +65,20 @@ def count_violations(rules: Iterable[Rule], tables: Mapping[str, DataFrame]) ->
                                        .select(F.lit(r.name).alias("rule"), "violations") for r in rules])
 
 
+def read_declared(spark: SparkSession, folder: str, rules_file: str) -> tuple[list[Rule], dict[str, DataFrame]]:
+    """The rules of a JSON file and the tables of ``folder`` that they need."""
+    with open(rules_file, encoding="utf-8") as file:
+        rules = [Rule(**entry) for entry in json.load(file)]
+    return rules, {name: spark.read.parquet(table_path(folder, name)) for name in tables_of(rules)}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Count the rows that break declared rules.")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for every table")
     parser.add_argument("--rules", required=True, help="JSON file with a list of rules")
     args = parser.parse_args(argv)
-    with open(args.rules, encoding="utf-8") as file:
-        rules = [Rule(**entry) for entry in json.load(file)]
     spark = SparkSession.builder.appName("sanitas-rules").getOrCreate()
-    tables = {name: spark.read.parquet(table_path(args.tables, name)) for name in tables_of(rules)}
-    for rule, violations in count_violations(rules, tables).collect():
+    for rule, violations in count_violations(*read_declared(spark, args.tables, args.rules)).collect():
         print(f"{rule:24s} {violations:>12d}")
 
 
