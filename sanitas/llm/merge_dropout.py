@@ -16,6 +16,8 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 from heapq import heapify, heappop, heappush
+from math import inf
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from sanitas.llm.common import kept_between_tasks, map_rows
 SPACE = "▁"  # how pieces write a space
 # No piece goes on after a word or across a line break, so these parts are encoded one by one.
 PARTS = re.compile(" *[^ \n]+| +|\n")
+NEVER = inf  # what merging two symbols costs that make no piece
 LONGEST = 32  # characters; longer parts hardly repeat and are encoded each time
 
 
@@ -41,11 +44,13 @@ class PieceModel:
         ids = range(model.get_piece_size())
         normal = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
                                          or model.is_unused(i))]
-        self.pieces = {model.id_to_piece(i).replace(SPACE, " "): (-model.get_score(i), i) for i in normal}
-        if any(re.search("[^ ] |.\n|\n.", p) for p in self.pieces):
+        pieces = {model.id_to_piece(i).replace(SPACE, " "): i for i in normal}
+        self.costs = {p: -model.get_score(i) for p, i in pieces.items()}
+        self.codes = {p: i.to_bytes(4, "little") for p, i in pieces.items()}
+        if any(re.search("[^ ] |.\n|\n.", p) for p in pieces):
             raise ValueError("the model has pieces that reach beyond a word")
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        text = {i: p.encode() for p, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        text = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = pa.array([text.get(i) for i in ids], pa.binary())
 
     def encode_part(self, part: str, skipped: Collection[int] = ()) -> tuple[bytes, int]:
@@ -53,14 +58,39 @@ class PieceModel:
 
         Returns the piece ids, four bytes each, and how many merges came up.
         """
-        pieces, tried = self.pieces, 0
+        symbols, tried = (self._merge_short if len(part) <= LONGEST else self._merge_long)(part, skipped)
+        return b"".join([self.codes.get(s) or self._spelled(s) for s in symbols]), tried
+
+    def _spelled(self, symbol: str) -> bytes:
+        return b"".join(self.bytes[b].to_bytes(4, "little") for b in symbol.encode("utf-8", "replace"))
+
+    def _merge_short(self, part: str, skipped: Collection[int]) -> tuple[list[str], int]:
+        """Looks through all pairs for the next merge, which is faster than a heap for a few characters."""
+        cost, symbols, tried = self.costs.get, list(part), 0
+        agenda = [cost(pair, NEVER) for pair in map(add, part, part[1:])]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            tried += 1
+            if tried - 1 in skipped:
+                agenda[i] = NEVER
+                continue
+            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = cost(merged + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = cost(symbols[i - 1] + merged, NEVER)
+        return symbols, tried
+
+    def _merge_long(self, part: str, skipped: Collection[int]) -> tuple[list[str], int]:
+        """Keeps the agenda in a heap, so the time hardly grows faster than the part."""
+        costs, tried = self.costs, 0
         symbols: list[str | None] = list(part)
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
-        agenda = [(found[0], i, pair) for i, pair in enumerate(map("".join, zip(part, part[1:])))
-                  if (found := pieces.get(pair))]
+        agenda = [(costs[pair], i, pair) for i, pair in enumerate(map(add, part, part[1:])) if pair in costs]
         heapify(agenda)
         while agenda:
-            score, i, merged = heappop(agenda)
+            _, i, merged = heappop(agenda)
             j = after[i] if symbols[i] is not None else len(symbols)
             if j >= len(symbols) or symbols[i] + symbols[j] != merged:
                 continue
@@ -71,17 +101,12 @@ class PieceModel:
             k = after[i] = after[j]
             if k < len(symbols):
                 before[k] = i
-                if found := pieces.get(merged + symbols[k]):
-                    heappush(agenda, (found[0], i, merged + symbols[k]))
+                if (pair := merged + symbols[k]) in costs:
+                    heappush(agenda, (costs[pair], i, pair))
             h = before[i]
-            if h >= 0 and (found := pieces.get(symbols[h] + merged)):
-                heappush(agenda, (found[0], h, symbols[h] + merged))
-        ids = []
-        for s in symbols:
-            if s is not None:
-                found = pieces.get(s)
-                ids += [found[1]] if found else [self.bytes[b] for b in s.encode("utf-8", "replace")]
-        return np.array(ids, "<i4").tobytes(), tried
+            if h >= 0 and (pair := symbols[h] + merged) in costs:
+                heappush(agenda, (costs[pair], h, pair))
+        return [s for s in symbols if s is not None], tried
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The texts that were encoded: the pieces joined, without the space put before the text; null gives an empty one."""
