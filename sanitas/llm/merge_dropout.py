@@ -53,27 +53,35 @@ class PieceModel:
         text = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = pa.array([text.get(i) for i in ids], pa.binary())
 
-    def encode_part(self, part: str, skipped: Collection[int] = ()) -> tuple[bytes, int]:
+    def encode_part(self, part: str, skipped: Collection[int] = (), places: bytearray | None = None) -> tuple[bytes, int]:
         """Merge neighbours by score, the leftmost first among equals, but for the merges whose numbers are ``skipped``.
 
         Returns the piece ids, four bytes each, and how many merges came up.
+        Of a part of at most LONGEST characters, ``places`` may say where the
+        first merges are, none of them skipped; those that follow are added to it.
         """
-        symbols, tried = (self._merge_short if len(part) <= LONGEST else self._merge_long)(part, skipped)
+        if len(part) <= LONGEST:
+            symbols, tried = self._merge_short(part, skipped, bytearray() if places is None else places)
+        else:
+            symbols, tried = self._merge_long(part, skipped)
         return b"".join([self.codes.get(s) or self._spelled(s) for s in symbols]), tried
 
     def _spelled(self, symbol: str) -> bytes:
         return b"".join(self.bytes[b].to_bytes(4, "little") for b in symbol.encode("utf-8", "replace"))
 
-    def _merge_short(self, part: str, skipped: Collection[int]) -> tuple[list[str], int]:
+    def _merge_short(self, part: str, skipped: Collection[int], places: bytearray) -> tuple[list[str], int]:
         """Looks through all pairs for the next merge, which is faster than a heap for a few characters."""
-        cost, symbols, tried = self.costs.get, list(part), 0
-        agenda = [cost(pair, NEVER) for pair in map(add, part, part[1:])]
+        cost, symbols, tried = self.costs.get, list(part), len(places)
+        for i in places:
+            symbols[i] += symbols.pop(i + 1)
+        agenda = [cost(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
         while agenda and (best := min(agenda)) < NEVER:
             i = agenda.index(best)
             tried += 1
             if tried - 1 in skipped:
                 agenda[i] = NEVER
                 continue
+            places.append(i)
             merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
             del agenda[i]
             if i < len(agenda):
@@ -139,12 +147,15 @@ class Splitter:
     def __init__(self, model: PieceModel, dropout: float, most: int = 600_000):
         self.model, self.dropout, self.most = model, dropout, most
         self.roots, self.pieces, self.origins = _Nodes(), [], []
+        self.places: dict[str, bytearray] = {}  # where the merges of each part are if none is skipped
         # For each node: merges after its last skipped one, and where its children stand.
         self.open, self.first = np.zeros(1024, "i8"), np.zeros(1024, "i8")
         self.children, self.used = np.full(8192, -1), 0
 
     def _add(self, part: str, skipped: tuple[int, ...]) -> int:
-        pieces, tried = self.model.encode_part(part, skipped)
+        # Up to the first skipped merge all goes as if none were skipped.
+        places = self.places[part][:skipped[0]] if skipped else self.places.setdefault(part, bytearray())
+        pieces, tried = self.model.encode_part(part, skipped, places)
         node, left = len(self.pieces), tried - (skipped[-1] + 1 if skipped else 0)
         if node == len(self.open):
             self.open, self.first = (np.concatenate([x, np.zeros_like(x)]) for x in (self.open, self.first))
@@ -163,6 +174,7 @@ class Splitter:
         self.children[self.children >= half] = -1
         del self.pieces[half:], self.origins[half:]
         self.roots = _Nodes((part, node) for part, node in self.roots.items() if node < half)
+        self.places = {part: self.places[part] for part in self.roots}
 
     def _done(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
         """How many merges are done before the next skipped one."""
