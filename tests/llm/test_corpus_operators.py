@@ -269,6 +269,19 @@ def test_dropout_pieces_decode_to_the_text(spark):
     assert all(r["decodes"] for rows in results for r in rows.values())
 
 
+def test_short_and_long_parts_merge_alike():
+    model, draw = merge_dropout.PieceModel(vocabulary("piece_bpe_32k.model")), random.Random(3)
+    for _ in range(2000):
+        part = draw.choice(["", " "]) + "".join(draw.choices(["a", "e", "in", "ter", "s", "é", "th", "\U0001F600"], k=draw.randrange(9)))
+        skipped = sorted(draw.sample(range(9), draw.randrange(4)))
+        found = model._merge_short(part, skipped, bytearray())
+        assert found == model._merge_long(part, skipped)
+        places = bytearray()
+        model._merge_short(part, (), places)
+        if skipped:  # going on from the merges before the first skipped one
+            assert found == model._merge_short(part, skipped, places[:skipped[0]])
+
+
 def test_dropout_varies_with_document_repeat_and_place(spark):
     file = vocabulary("piece_bpe_32k.model")
     docs = spark.createDataFrame([(i, n, "international " * 300) for i in (1, 2, None) for n in (1, 2)],
