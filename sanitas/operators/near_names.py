@@ -1,48 +1,41 @@
 """Find, for each of many short texts, the nearest among many others by edit distance.
 
-No text is compared with all others.  If two texts are at most ``most`` edits
-apart, deleting at most that many characters from each gives an equal text;
-joining on hashes of those shortened texts therefore finds every such pair,
-and almost only such pairs.  Long texts have too many shortened forms.  They
-are cut into ``most + 1`` parts instead, of which one stays whole under
-``most`` edits and moves by at most ``most`` places.
+No text is compared with all others.  The others are cut into ``PARTS`` parts each.
+Up to ``most`` edits change at most ``most`` of them; the rest stay whole and only
+move by a few places.  So for every choice of parts that may have changed, texts are
+joined on a hash of all that lies outside them.  This finds every pair, and few
+that are further apart, as most of a text has to agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-LONG = 32  # characters from which texts are looked up by parts
-
+from itertools import combinations, pairwise, product
 
-def _shortened(text: Column, most: int) -> Column:
-    """Hashes of ``text`` with up to ``most`` characters deleted."""
-    def without_one(t: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.char_length(t), F.lit(1)))
-        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.char_length(t))))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    forms = step = F.array(text)
-    for _ in range(most):
-        step = F.array_distinct(F.flatten(F.transform(step, without_one)))
-        forms = F.array_union(forms, step)
-    return F.transform(forms, lambda t: F.xxhash64(t))
+PARTS = 8  # more parts give more keys, of which each leaves out less of the text
 
 
-def _parts(text: Column, length: Column, most: int, shift: Column) -> Column:
-    """Hashes of the parts of a text of ``length`` characters, read from ``text`` ``shift`` places further on."""
-    def one(part: Column) -> Column:
-        start = F.floor(length * part / (most + 1)).cast("int")
-        end = F.floor(length * (part + 1) / (most + 1)).cast("int")
-        return F.when(start + shift >= 0, F.xxhash64(length, part, F.substring(text, start + shift + 1, end - start)))
-    return F.transform(F.sequence(F.lit(0), F.lit(most)), one)
+def _changes(most: int, moves: bool) -> list[tuple[int, ...]]:
+    """The parts that may have changed, and by how many places the text after each of them moved."""
+    shifts = [s for s in product(range(-most, most + 1), repeat=most) if sum(abs(b - a) for a, b in pairwise((0, *s))) <= most]
+    return [(*parts, *s) for parts in combinations(range(PARTS), most) for s in (shifts if moves else [(0,) * most])]
 
 
-def _possible_parts(text: Column, most: int) -> Column:
-    """Hashes of all parts that texts up to ``most`` edits away may share with ``text``."""
-    around = F.sequence(F.lit(-most), F.lit(most))
-    moved = lambda longer: F.flatten(F.transform(around, lambda shift: _parts(text, F.char_length(text) + longer, most, shift)))
-    return F.array_distinct(F.flatten(F.transform(around, moved)))
+def _with_keys(df: DataFrame, most: int, moves: bool) -> DataFrame:
+    """A row with a ``key`` for each of ``_changes``; the text is read as one whose length was changed by the last move."""
+    name = df.columns[0]
+    change, text = F.col("change"), F.col(name)
+    length = F.char_length(text) - change[2 * most - 1]
+    border = lambda part: F.floor(length * part / PARTS).cast("int")
+    starts = [F.lit(0), *[border(change[i] + 1) for i in range(most)]]
+    ends = [*[border(change[i]) for i in range(most)], length]
+    moved = [F.lit(0), *[change[most + i] for i in range(most)]]
+    kept = [F.substring(text, start + by + 1, end - start) for start, end, by in zip(starts, ends, moved)]
+    changes = F.array(*[F.array(*map(F.lit, c)) for c in _changes(most, moves)])
+    return df.select(name, F.explode(changes).alias("change")).where(length >= 0) \
+             .select(name, F.xxhash64(length, *[change[i] for i in range(most)], *kept).alias("key"))
 
 
 def nearest_texts(texts: DataFrame, others: DataFrame, most: int = 2) -> DataFrame:
@@ -51,16 +44,9 @@ def nearest_texts(texts: DataFrame, others: DataFrame, most: int = 2) -> DataFra
     Both tables have one column of distinct texts.  Returns text, other and
     distance, the number of characters to insert, delete or replace.
     """
-    texts, others = texts.toDF("text"), others.toDF("other")
-    text, other = F.col("text"), F.col("other")
-    n, m = F.char_length(text), F.char_length(other)
-    key = lambda keys: F.explode(keys).alias("key")
-
-    short = texts.where(n < LONG).select("text", key(_shortened(text, most))) \
-                 .join(others.where(m < LONG + most).select("other", key(_shortened(other, most))), "key")
-    long = texts.where(n >= LONG).select("text", key(_possible_parts(text, most))) \
-                .join(others.where(m >= LONG - most).select("other", key(_parts(other, m, most, F.lit(0)))), "key")
-    near = short.unionAll(long).select("text", "other", F.levenshtein("text", "other", most).alias("distance")) \
-                .where("distance >= 0").distinct()
+    # The keys are many times larger than the tables, from whose size Spark would conclude that they can be broadcast.
+    keys = _with_keys(texts.toDF("text"), most, True).hint("merge")
+    near = keys.join(_with_keys(others.toDF("other"), most, False), "key") \
+               .select("text", "other", F.levenshtein("text", "other", most).alias("distance")).where("distance >= 0").distinct()
     least = near.groupBy("text").agg(F.min("distance").alias("distance"))
     return near.join(least, ["text", "distance"]).select("text", "other", "distance")
