@@ -36,6 +36,22 @@ def test_dependencies_equal_trying_every_set(spark):
         assert {tuple(r) for r in dependencies.discover(df, share).collect()} == smallest_sets(rows + rows[:20], names, share)
 
 
+def test_only_sets_that_may_determine_a_column_are_counted_in_full(spark, monkeypatch):
+    counted, count = [], dependencies._broken_rows
+
+    def noted(distinct, wanted, part):
+        counted.extend((sorted(s), a, "v0" in distinct.columns) for s, a in wanted if part == 1)
+        return count(distinct, wanted, part)
+
+    monkeypatch.setattr(dependencies, "_broken_rows", noted)
+    df = spark.range(40000).selectExpr("id", "id % 997 AS a", "id % 997 % 10 AS b", "hash(id) % 5 AS c")
+    assert {tuple(r) for r in dependencies.discover(df).collect()} == {("id", "a", 0), ("id", "b", 0), ("id", "c", 0), ("a", "b", 0)}
+    in_full = [(s, a) for s, a, _ in counted]
+    assert ([1], 2) in in_full and ([1], 3) not in in_full
+    # What does not use the id is counted on rows without it.
+    assert all(with_id == (0 in s) for s, _, with_id in counted)
+
+
 def test_rows_that_break_a_dependency(spark):
     rows = [(1, "a", 1), (1, "a", 2), (1, "b", 3), (None, None, 4), (None, None, 5), (None, "c", 6), (2, None, 7), (2, "d", 8)]
     df = spark.createDataFrame(rows, "k int, v string, n int")
