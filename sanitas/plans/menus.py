@@ -139,9 +139,11 @@ def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame, kept: tupl
 
     Computed in one pass over the items: the pair sizes (a partial aggregate),
     the page keys and the dish bounds are each joined once, and the dish join
-    serves both the orphan-dish flag and the price-bounds flag.
+    serves both the orphan-dish flag and the price-bounds flag.  The times are
+    compared first, so that the joins move only keys, price and a flag.
     """
-    t = parsed_times(items)
+    needed = dict.fromkeys(("id", *ITEM_PAIR, "price", *kept))
+    t = parsed_times(items).select(*needed, fails(F.col("created_at") <= F.col("updated_at")).alias("bad_time_order"))
     sizes = group_sizes(t, ITEM_PAIR)
     with_sizes = t.join(sizes, null_safe_match(t, sizes, [(k, f"_g{i}") for i, k in enumerate(ITEM_PAIR)]),
                         "left")
@@ -153,7 +155,7 @@ def item_flags(items: DataFrame, pages: DataFrame, dishes: DataFrame, kept: tupl
     return paired.select(
         "id", *kept,
         F.coalesce(F.col("_group_rows") > 1, F.lit(False)).alias("duplicate_pair"),
-        fails(F.col("created_at") <= F.col("updated_at")).alias("bad_time_order"),
+        "bad_time_order",
         F.col("_page_key").isNull().alias("orphan_page"),
         F.col("_dish_key").isNull().alias("orphan_dish"),
         (F.col("_dish_key").isNotNull() & ~within("price", "_low", "_high")).alias("price_out_of_bounds"))
