@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sanitas.operators import audit, spans
 from sanitas.plans import menus
+from sanitas.session import checkpoint_root, work_dir
 from sanitas.sources import schemas
 from sanitas.sources.tables import MenuTables, read_menu_tables, write_table
 from sanitas.sources.versions import new_version
@@ -36,19 +37,25 @@ def clean_tables(tables: MenuTables, output_dir: str, csv_files: dict[str, str]
     become the current tables of ``output_dir`` once all four are complete.
     """
     with new_version(tables.menu.sparkSession, output_dir) as version:
-        return _write_cleaned(tables, version, csv_files)
-
-
-def _write_cleaned(tables: MenuTables, output_dir: str, csv_files: dict[str, str] | None) -> MenuTables:
-    menu = write_table(tables.menu, output_dir, "menu", csv_files)
-    pages = write_table(menus.repair_fk_page_menu(tables.menu_page, tables.menu),
-                              output_dir, "menu_page", csv_files)
+        if csv_files is None:
+            return _write_cleaned(tables, version)
+        # Several steps read each table, and CSV is slow to parse: every file is parsed once, and written once at the end.
+        spark = tables.menu.sparkSession
+        parsed = work_dir(spark, "csv-cleaning") if checkpoint_root(spark) else f"{version}-parquet"
+        cleaned = _write_cleaned(tables, parsed, parsed_once=True)
+        return MenuTables(*[write_table(df, version, name, csv_files) for name, df in cleaned._asdict().items()])
+
+
+def _write_cleaned(tables: MenuTables, output_dir: str, parsed_once: bool = False) -> MenuTables:
+    menu = write_table(tables.menu, output_dir, "menu")
+    pages = write_table(menus.repair_fk_page_menu(tables.menu_page, menu), output_dir, "menu_page")
     kept_items = menus.repair_fk_item_page(menus.repair_timestamp_order(tables.menu_item), pages)
+    if parsed_once:
+        kept_items = write_table(kept_items, output_dir, "kept_item")
     stats = spans.fact_stats(kept_items, spans.page_dates(pages, menu), value="price")
     dated = menus.repair_year_span(menu, pages, kept_items, tables.dish, stats=stats)
-    dishes = write_table(menus.repair_price_bounds(kept_items, dated, stats=stats),
-                               output_dir, "dish", csv_files)
-    items = write_table(menus.cleaned_items(kept_items, dishes), output_dir, "menu_item", csv_files)
+    dishes = write_table(menus.repair_price_bounds(kept_items, dated, stats=stats), output_dir, "dish")
+    items = write_table(menus.cleaned_items(kept_items, dishes), output_dir, "menu_item")
     return MenuTables(menu, pages, items, dishes)
 
 

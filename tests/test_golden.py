@@ -142,6 +142,19 @@ def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
     assert (prices[107], prices[118]) == (5.0, 3.0)
 
 
+def test_csv_input_is_parsed_once(spark, golden, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    items = golden.menu_item.mapInArrow(counted, golden.menu_item.schema)
+    cleaning.clean_tables(golden._replace(menu_item=items), str(tmp_path / "csv"), schemas.CSV_FILES)
+    assert parsed.value == golden.menu_item.count()
+
+
 def test_cleaning_empty_tables(spark, golden, tmp_path):
     empty = MenuTables(*(df.limit(0) for df in golden))
     cleaned = cleaning.clean_tables(empty, str(tmp_path / "empty"))
