@@ -22,7 +22,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.functions.predicates import fails
 from sanitas.operators import audit, spans
+from sanitas.operators.keys import drop_referencing, keep_referencing
 from sanitas.plans import menus
 from sanitas.session import checkpoint_root, work_dir
 from sanitas.sources import schemas
@@ -99,24 +101,53 @@ if __name__ == "__main__":
     main()
 
 
+def _unsettled_dishes(dishes: DataFrame) -> DataFrame:
+    """Ids of the cleaned dishes that another cleaning may change, or whose items it may change.
+
+    Cleaned items lie within the bounds of their dish.  With both bounds present and in
+    order, and one row for the dish, cleaning them again therefore changes nothing.
+    """
+    not_in_order = fails(F.col("lowest_price") <= F.col("highest_price"))
+    return dishes.groupBy("id").agg(F.count("*").alias("rows"), F.bool_or(not_in_order).alias("open")).where("open OR rows > 1").select("id")
+
+
 def clean_repeatedly(tables: MenuTables, output_dir: str, max_rounds: int = 10) -> DataFrame:
     """Run the cleaning job on its own output until pages, items and dishes stop changing.
 
-    Round ``r`` writes its four tables below ``output_dir/round=<r>`` and the
-    next round reads them back, so each round's plan starts from committed
-    tables.  The loop stops after the first round whose pages, items and
-    dishes equal its inputs as multisets of rows, or after ``max_rounds``
-    (prices on inverted bounds flip every round, so the limit can be
-    reached).  Returns the last round's items with ``rounds`` on every row.
-    Only one boolean per round reaches the driver.
+    The loop stops after the first round whose pages, items and dishes equal
+    its inputs as multisets of rows, or after ``max_rounds`` (prices on
+    inverted bounds flip every round, so the limit can be reached).  What
+    becomes of a dish depends on its own items only, so from the second round
+    on only dishes that are not settled are cleaned again, with their items,
+    pages and menus.  The last round's four tables are written below
+    ``output_dir/round=<rounds>``.  Returns its items with ``rounds`` on every
+    row.  Only one boolean per round reaches the driver.
     """
-    current, rounds = tables, 0
-    for rounds in range(1, max_rounds + 1):
-        cleaned = clean_tables(current, f"{output_dir.rstrip('/')}/round={rounds}")
-        stable = current.menu_item.dtypes == cleaned.menu_item.dtypes and audit.multisets_equal([(current.menu_page, cleaned.menu_page),
-                                                       (current.menu_item, cleaned.menu_item),
-                                                       (current.dish, cleaned.dish)])
-        current = cleaned
+    folder = output_dir.rstrip("/")
+
+    def clean_once(current: MenuTables, path: str) -> tuple[MenuTables, bool]:
+        cleaned = clean_tables(current, path)
+        same = current.menu_item.dtypes == cleaned.menu_item.dtypes and audit.multisets_equal(
+            [(current.menu_page, cleaned.menu_page), (current.menu_item, cleaned.menu_item), (current.dish, cleaned.dish)])
+        return cleaned, same
+
+    first, stable = clean_once(tables, f"{folder}/round=1")
+    if stable or max_rounds == 1:
+        return first.menu_item.withColumn("rounds", F.lit(1))
+    # Stored, so that joins know how few they are.
+    unsettled = write_table(_unsettled_dishes(first.dish), f"{folder}/unsettled", "dish")
+    items = keep_referencing(first.menu_item, "dish_id", unsettled, "id")
+    items = write_table(items, f"{folder}/unsettled", "menu_item")
+    pages = keep_referencing(first.menu_page, "id", items, "menu_page_id", repeated=True)
+    current = MenuTables(keep_referencing(first.menu, "id", pages, "menu_id", repeated=True), pages, items,
+                         keep_referencing(first.dish, "id", unsettled, "id"))
+    for rounds in range(2, max_rounds + 1):
+        current, stable = clean_once(current, f"{folder}/unsettled/round={rounds}")
         if stable:
             break
-    return current.menu_item.withColumn("rounds", F.lit(rounds))
+    last = first._replace(
+        menu_item=drop_referencing(first.menu_item, "dish_id", unsettled, "id").unionByName(current.menu_item),
+        dish=drop_referencing(first.dish, "id", unsettled, "id").unionByName(current.dish))
+    with new_version(tables.menu.sparkSession, f"{folder}/round={rounds}") as version:
+        written = MenuTables(*[write_table(df, version, name) for name, df in last._asdict().items()])
+    return written.menu_item.withColumn("rounds", F.lit(rounds))

@@ -142,6 +142,24 @@ def test_repeated_cleaning_stops_at_the_round_limit(spark, golden, tmp_path):
     assert (prices[107], prices[118]) == (5.0, 3.0)
 
 
+def test_repeated_cleaning_leaves_settled_dishes_alone(spark, golden, tmp_path, monkeypatch):
+    cleaned, clean = [], cleaning.clean_tables
+
+    def noted(tables, *args):
+        cleaned.append({r["id"] for r in tables.dish.collect()})
+        return clean(tables, *args)
+
+    monkeypatch.setattr(cleaning, "clean_tables", noted)
+    out = cleaning.clean_repeatedly(golden, str(tmp_path / "rounds"), max_rounds=4)
+    expected = golden
+    for r in range(4):
+        expected = clean(expected, str(tmp_path / f"all-{r}"))
+    assert sorted(map(tuple, out.drop("rounds").collect())) == sorted(map(tuple, expected.menu_item.collect()))
+    assert len(cleaned) == 4 and 3 in cleaned[1] and cleaned[1] < {r["id"] for r in expected.dish.collect()}
+    last = current_folder(spark, str(tmp_path / "rounds" / "round=4"))
+    assert _rows(spark.read.parquet(table_path(last, n)) for n in MenuTables._fields) == _rows(expected)
+
+
 def test_csv_input_is_parsed_once(spark, golden, tmp_path, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
