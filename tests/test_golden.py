@@ -115,6 +115,13 @@ def test_report_counts_every_check_with_zeros(golden):
     assert zeros == dict.fromkeys(menus.CHECK_NAMES, 0)
 
 
+def test_item_checks_do_not_shuffle_audit_times(golden, capsys):
+    menus.item_flags(golden.menu_item, golden.menu_page, golden.dish).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffled = [step for step in steps if "Exchange\n" in step]
+    assert shuffled and not any("created_at" in step or "updated_at" in step for step in shuffled)
+
+
 def test_keep_latest_null_time_wins_then_highest_id(spark):
     t1, t2 = _d("2011-01-01"), _d("2011-01-02")
     df = spark.createDataFrame([(1, 5, 5, t2), (2, 5, 5, None), (3, 6, None, t1), (4, 6, None, t1),
