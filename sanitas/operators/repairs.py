@@ -95,7 +95,17 @@ def impute_and_cap(items: DataFrame, parents: DataFrame, fk: str, value: str, pk
     done = completed_bounds(items, parents, fk, value, pk, low, high, how)
     capped = done.withColumn(value, cap_to_bounds("_p", "_lo", "_hi"))
     out = capped.select(*[c for c in items.columns if c not in drop])
-    return out.distinct() if distinct else out
+    return without_repeats(out) if distinct else out
+
+
+def without_repeats(df: DataFrame) -> DataFrame:
+    """Each different row once, for tables in which few rows repeat.
+
+    Rows move by all their columns before they are compared.  ``distinct`` alone
+    would first hold all rows that a task reads, and after a join on a popular key
+    all rows of that key.
+    """
+    return df.repartition(*df.columns).distinct()
 
 
 def keep_latest(df: DataFrame, keys, order: str, tie: str, order_key=None) -> DataFrame:

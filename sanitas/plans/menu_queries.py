@@ -17,7 +17,7 @@ from sanitas.functions.predicates import fails, holds
 from sanitas.functions.values import cap_to_bounds, fill_from, nan_to_null, row_max, row_mean, row_min
 from sanitas.operators import audit, spans
 from sanitas.operators.keys import drop_referencing, keep_referencing, with_group_size
-from sanitas.operators.repairs import keep_latest
+from sanitas.operators.repairs import keep_latest, without_repeats
 from sanitas.plans import cleaning, menus, report
 from sanitas.session import work_dir
 from sanitas.sources import schemas
@@ -352,7 +352,7 @@ def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with whole-row repeats removed."""
-    return _tables(spark, data_dir).menu_item.distinct()
+    return without_repeats(_tables(spark, data_dir).menu_item)
 
 
 def window_group_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sanitas.operators import checks, repairs
 from sanitas.operators.spans import value_extremes
@@ -67,3 +68,19 @@ def test_keep_latest_aggregates_before_the_shuffle(skewed, capsys):
     # Printed top-down: the final max sits above the shuffle, the partial max below it.
     shuffle = plan.index("Exchange hashpartitioning")
     assert plan.index("functions=[max(") < shuffle < plan.index("partial_max")
+
+
+def test_repeats_of_a_popular_dish_are_not_sought_in_one_task(spark, skewed):
+    items, _ = skewed
+    dishes = spark.createDataFrame([(1, 0.5, 2.0)], "id long, lowest_price double, highest_price double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        priced = menus.repair_item_price(items.unionAll(items), dishes).where("dish_id = 1")
+        tasks = [r["n"] for r in priced.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 2000 and max(tasks) < 1000
