@@ -6,15 +6,15 @@ from a hash of the seed, the document, its repeat and the place of the word, so
 a word splits in other ways wherever it occurs, and the same seed gives the
 same pieces on every run and machine.
 
-The hash says how many merges are done before the next one is skipped.  The
-pieces of a word are remembered for each set of skipped merges, and most words
-are looked up without being merged again.
+The hash says how many merges are done before the next one is skipped.  Many
+words are merged side by side as columns of an array, each round doing the next
+merge of every word, so nothing has to be remembered about words met before.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from heapq import heapify, heappop, heappush
 from math import inf
 from operator import add
@@ -31,7 +31,8 @@ SPACE = "▁"  # how pieces write a space
 # No piece goes on after a word or across a line break, so these parts are encoded one by one.
 PARTS = re.compile(" *[^ \n]+| +|\n")
 NEVER = inf  # what merging two symbols costs that make no piece
-LONGEST = 32  # characters; longer parts hardly repeat and are encoded each time
+LONGEST = 32  # characters; longer parts are merged one by one
+NO_RANK = 1 << 30  # beyond the rank of any merge
 
 
 class PieceModel:
@@ -52,6 +53,50 @@ class PieceModel:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         text = {i: p.encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = pa.array([text.get(i) for i in ids], pa.binary())
+        self._tabulate(pieces, len(ids))
+
+    def _tabulate(self, pieces: dict[str, int], size: int) -> None:
+        """Number the symbols and tabulate which two of them make a piece.
+
+        A piece has its id as number, and any other character comes after all
+        ids.  What symbol a makes with b stands at ``base[a] + b`` if a is the
+        ``owner`` of that place; the bases are chosen so that no two pairs meet.
+        """
+        self.size, self.end = size, size + 0x110000
+        self.symbols = np.arange(size, self.end, dtype="i4")
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        number = lambda s: pieces.get(s, size + ord(s) if len(s) == 1 else None)
+        pairs: dict[int, dict[int, int]] = {}
+        for piece, i in pieces.items():
+            for k in range(1, len(piece)):
+                a, b = number(piece[:k]), number(piece[k:])
+                if a is not None and b is not None:
+                    pairs.setdefault(a, {})[b] = i
+        taken, draw = set(), np.random.default_rng(1)
+        room = 4 * sum(map(len, pairs.values())) + 1
+        self.base = np.zeros(self.end + 1, "i4")
+        for a, made in sorted(pairs.items(), key=lambda x: -len(x[1])):
+            base = 0
+            while not taken.isdisjoint(places := [base + b for b in made]):
+                base = int(draw.integers(room))
+            taken.update(places)
+            self.base[a] = base
+        length = max(taken, default=0) + 2  # the last place belongs to no pair
+        self.owner, self.made = np.full(length, -1, "i4"), np.zeros(length, "i4")
+        for a, made in pairs.items():
+            places = self.base[a] + np.fromiter(made, "i8", len(made))
+            self.owner[places], self.made[places] = a, list(made.values())
+        order = {cost: rank for rank, cost in enumerate(sorted(set(self.costs.values())))}
+        ranks = np.zeros(size, "i4")
+        ranks[list(pieces.values())] = [order[self.costs[p]] for p in pieces]
+        self.rank = ranks[self.made] * LONGEST
+
+    def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The order in which pairs of symbols merge, in steps of LONGEST; at least NO_RANK if they make no piece."""
+        places = self.base.take(a) + b
+        return np.where(self.owner.take(places, mode="clip") == a, self.rank.take(places, mode="clip"), NO_RANK + LONGEST)
 
     def encode_part(self, part: str, skipped: Collection[int] = (), places: bytearray | None = None) -> tuple[bytes, int]:
         """Merge neighbours by score, the leftmost first among equals, but for the merges whose numbers are ``skipped``.
@@ -130,90 +175,108 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Nodes(dict):
-    def __missing__(self, part: str) -> int:
-        return -1
-
-
 class Splitter:
-    """Splits parts of texts, remembering the pieces of each part and set of skipped merges.
-
-    These form trees: the root of a part skips nothing, and a node's children
-    each skip one more of the merges that came up after its last skipped one.
-    About ``most`` nodes are held; beyond that all but the half met first are
-    forgotten, which changes no result.
-    """
+    """Splits parts of texts into pieces, ``most`` parts at a time."""
 
-    def __init__(self, model: PieceModel, dropout: float, most: int = 600_000):
+    def __init__(self, model: PieceModel, dropout: float, most: int = 8192):
         self.model, self.dropout, self.most = model, dropout, most
-        self.roots, self.pieces, self.origins = _Nodes(), [], []
-        self.places: dict[str, bytearray] = {}  # where the merges of each part are if none is skipped
-        # For each node: merges after its last skipped one, and where its children stand.
-        self.open, self.first = np.zeros(1024, "i8"), np.zeros(1024, "i8")
-        self.children, self.used = np.full(8192, -1), 0
-
-    def _add(self, part: str, skipped: tuple[int, ...]) -> int:
-        # Up to the first skipped merge all goes as if none were skipped.
-        places = self.places[part][:skipped[0]] if skipped else self.places.setdefault(part, bytearray())
-        pieces, tried = self.model.encode_part(part, skipped, places)
-        node, left = len(self.pieces), tried - (skipped[-1] + 1 if skipped else 0)
-        if node == len(self.open):
-            self.open, self.first = (np.concatenate([x, np.zeros_like(x)]) for x in (self.open, self.first))
-        while self.used + left > len(self.children):
-            self.children = np.concatenate([self.children, np.full_like(self.children, -1)])
-        self.pieces.append(pieces)
-        self.origins.append((part, skipped))
-        self.open[node], self.first[node] = left, self.used
-        self.used += left
-        return node
-
-    def _forget(self) -> None:
-        half = self.most // 2
-        self.used = int(self.first[half])
-        self.children[self.used:] = -1
-        self.children[self.children >= half] = -1
-        del self.pieces[half:], self.origins[half:]
-        self.roots = _Nodes((part, node) for part, node in self.roots.items() if node < half)
-        self.places = {part: self.places[part] for part in self.roots}
 
     def _done(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
         """How many merges are done before the next skipped one."""
+        if not self.dropout:
+            return np.full(len(keys), 1 << 40)
         x = _mixed(keys + np.asarray(draw, "u8") * np.uint64(0xD1342543DE82EF95))
         with np.errstate(divide="ignore"):
             return np.floor(np.log(((x >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / np.log1p(-self.dropout)).astype("i8")
 
-    def split(self, parts: list[str], keys: np.ndarray) -> list[bytes]:
-        """Piece ids of each part, four bytes each; the key of a part decides what is skipped."""
-        if len(self.pieces) > self.most:
-            self._forget()
-        for part in set(parts).difference(self.roots):
-            if len(part) <= LONGEST:
-                self.roots[part] = self._add(part, ())
-        nodes = np.fromiter(map(self.roots.__getitem__, parts), "i8", len(parts))
-        long = np.flatnonzero(nodes < 0)
-        going, draw = np.flatnonzero(nodes >= 0) if self.dropout else long[:0], 0
-        while len(going):
-            done = self._done(keys[going], draw)
-            more = done < self.open[nodes[going]]
-            going, done = going[more], done[more]
-            places = self.first[nodes[going]] + done
-            new, at = np.unique(places, return_index=True)
-            for place, i in zip(new.tolist(), at.tolist()):
-                if self.children[place] < 0:
-                    part, skipped = self.origins[nodes[going[i]]]
-                    child = self._add(part, (*skipped, (skipped[-1] + 1 if skipped else 0) + int(done[i])))
-                    self.children[place] = child
-            nodes[going] = self.children[places]
-            draw += 1
-        found = list(map(self.pieces.__getitem__, nodes.tolist())) if self.pieces else [b""] * len(parts)
-        for i in long.tolist():
+    def _merge(self, symbols: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the symbols of each column; yields columns that are done, with their numbers.
+
+        The last row is an end mark.  The agenda holds the rank of each symbol's
+        merge with the next one, plus its row, so the least is the next merge.
+        """
+        model, rows = self.model, np.arange(len(symbols) - 1, dtype="i4")[:, None]
+        agenda = np.full_like(symbols, NO_RANK + LONGEST)
+        agenda[:-1] = model.ranks(symbols[:-1], symbols[1:]) + rows
+        columns, left, draws = np.arange(len(keys)), self._done(keys, 0), np.zeros(len(keys), "u8")
+        while len(columns):
+            best = agenda.min(axis=0)
+            going = best < NO_RANK
+            if not going.all():
+                yield columns[~going], symbols[:, ~going]
+                going = np.flatnonzero(going)
+                symbols, agenda = symbols.take(going, axis=1), agenda.take(going, axis=1)
+                columns, left, draws, best = columns[going], left[going], draws[going], best[going]
+            n, row = len(columns), best % LONGEST
+            at = row.astype("i8") * n + np.arange(n)
+            flat, ranks = symbols.reshape(-1), agenda.reshape(-1)
+            skipped = left == 0
+            left -= 1
+            merged = model.made.take(model.base.take(flat.take(at)) + flat.take(at + n))
+            # Below a merge all symbols move up by a row.
+            below = rows > np.where(skipped, LONGEST, row)
+            np.copyto(symbols[:-1], symbols[1:].copy(), where=below)
+            np.copyto(agenda[:-1], agenda[1:] - 1, where=below)
+            skips, merges = np.flatnonzero(skipped), np.flatnonzero(~skipped)
+            ranks[at[skips]] = NO_RANK + LONGEST
+            draws[skips] += np.uint64(1)
+            left[skips] = self._done(keys[columns[skips]], draws[skips])
+            at, row, merged = at[merges], row[merges], merged[merges]
+            flat[at] = merged
+            ranks[at] = model.ranks(merged, flat.take(at + n)) + row
+            after = np.flatnonzero(row)
+            at = at[after] - n
+            ranks[at] = model.ranks(flat.take(at), merged[after]) + row[after] - 1
+
+    def pieces(self, parts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all parts, and where those of each part end; the key of a part decides what is skipped."""
+        model, lengths = self.model, np.fromiter(map(len, parts), "i8", len(parts))
+        text = model.symbols[np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4")]
+        starts, counts, found = np.cumsum(lengths) - lengths, np.zeros(len(parts), "i8"), []
+        short = np.flatnonzero((lengths > 0) & (lengths <= LONGEST))
+        short = short[np.argsort(lengths[short], kind="stable")]
+        for begin in range(0, len(short), self.most):
+            chosen = short[begin:begin + self.most]
+            # Parts of about equal length go together.
+            for some in np.split(chosen, np.flatnonzero(np.diff((lengths[chosen] + 3) // 4)) + 1):
+                rows = np.arange(lengths[some].max() + 1)[:, None]
+                symbols = np.where(rows < lengths[some], text.take(starts[some] + rows, mode="clip"), np.int32(model.end))
+                for columns, done in self._merge(symbols, keys[some]):
+                    counts[some[columns]] = (done != model.end).sum(axis=0)
+                    found.append((some[columns], done))
+        for i in np.flatnonzero(lengths > LONGEST).tolist():
             skipped = ()
             if self.dropout:
                 # No more than three merges a character can come up.
                 draws = np.arange(3 * len(parts[i]))
-                skipped = set((np.cumsum(self._done(keys[i], draws) + 1) - 1).tolist())
-            found[i] = self.model.encode_part(parts[i], skipped)[0]
-        return found
+                skipped = set((np.cumsum(self._done(np.full(len(draws), keys[i]), draws) + 1) - 1).tolist())
+            ids = np.frombuffer(model.encode_part(parts[i], skipped)[0], "<i4")
+            counts[i] = len(ids)
+            found.append((np.array([i]), ids[:, None]))
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), "i4")
+        for some, done in found:
+            held = done != model.end
+            ids[((ends - counts)[some] + np.arange(len(done))[:, None])[held]] = done[held]
+        return self._spelled(ids, ends)
+
+    def _spelled(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write characters that are no piece as their bytes."""
+        other = ids >= self.model.size
+        if not other.any():
+            return ids, ends
+        different, which = np.unique(ids[other], return_inverse=True)
+        spelled = [self.model._spelled(chr(c - self.model.size)) for c in different.tolist()]
+        sizes = np.ones(len(ids), "i8")
+        sizes[other] = np.array([len(x) // 4 for x in spelled])[which]
+        longer = np.repeat(ids, sizes)
+        longer[np.repeat(other, sizes)] = np.frombuffer(b"".join([spelled[i] for i in which.tolist()]), "<i4")
+        return longer, np.concatenate([[0], np.cumsum(sizes)])[ends]
+
+    def split(self, parts: list[str], keys: np.ndarray) -> list[bytes]:
+        """Piece ids of each part, four bytes each."""
+        ids, ends = self.pieces(parts, keys)
+        return [x.tobytes() for x in np.split(ids, ends[:-1])] if parts else []
 
 
 @kept_between_tasks
@@ -245,10 +308,8 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
         places = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
         keys = _mixed(np.repeat(batch.column(2).to_numpy().view("u8"), sizes)
                       + places.astype("u8") * np.uint64(0x9E3779B97F4A7C15))
-        found = _splitter(model_file, dropout).split([p for parts in split for p in parts], keys)
-        encoded = [b"".join(found[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
-        ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype="i4")
-        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        found, part_ends = _splitter(model_file, dropout).pieces([p for parts in split for p in parts], keys)
+        ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], part_ends])[ends].astype("i4")), pa.array(found))
         decodes = [a == (b or "") for a, b in zip(_model(model_file).decode(ids), texts)]
         return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), ids, pa.array(decodes, pa.bool_()),
                                            *batch.columns[3:]], names=["id", "piece_ids", "decodes", *kept])

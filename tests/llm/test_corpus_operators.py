@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -282,6 +283,26 @@ def test_short_and_long_parts_merge_alike():
             assert found == model._merge_short(part, skipped, places[:skipped[0]])
 
 
+def test_parts_merged_together_split_as_alone_and_are_not_kept():
+    model, draw = merge_dropout.PieceModel(vocabulary("piece_bpe_32k.model")), random.Random(4)
+    symbols = ["a", "e", "in", "ter", "s", "é", "th", "\U0001F600", "▁", "\ud800"]
+    parts = [draw.choice(["", " ", "\n"]) + "".join(draw.choices(symbols, k=draw.randrange(1, 14))) for _ in range(20_000)]
+    keys = np.random.default_rng(7).integers(0, 1 << 63, len(parts)).astype("u8")
+    splitter = merge_dropout.Splitter(model, 0.2)
+    splitter.split(parts[:10], keys[:10])
+    tracemalloc.start()
+    try:
+        found = splitter.split(parts, keys)
+        checked = [(i, found[i]) for i in range(0, len(parts), 20)]
+        del found
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+    for i, pieces in checked:
+        skipped = np.cumsum([int(splitter._done(keys[i:i + 1], n)[0]) + 1 for n in range(100)]) - 1
+        assert pieces == model.encode_part(parts[i], set(skipped.tolist()))[0]
+
+
 def test_dropout_varies_with_document_repeat_and_place(spark):
     file = vocabulary("piece_bpe_32k.model")
     docs = spark.createDataFrame([(i, n, "international " * 300) for i in (1, 2, None) for n in (1, 2)],
