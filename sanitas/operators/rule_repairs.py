@@ -15,15 +15,16 @@ rule they broke to the tables removed_<table>.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.operators.checks import duplicate_key_rows
-from sanitas.operators.rules import Rule, offending_rows, read_declared
+from sanitas.functions.predicates import fails
+from sanitas.operators.checks import orphan_rows
+from sanitas.operators.rules import Rule, read_declared
 from sanitas.session import work_dir
 from sanitas.sources.tables import write_table
 from sanitas.sources.versions import new_version
@@ -34,10 +35,38 @@ class Repaired(NamedTuple):
     removed: dict[str, DataFrame]  # only of tables that lost rows; broken_rule names the rule
 
 
-def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """``rows`` but for those equal to one in ``gone``, null matching null."""
-    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(gone[c]) for c in rows.columns])
-    return rows.join(gone, same, "left_anti")
+def _judged(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame],
+            store: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """``rows`` with the names of the rules that each of them breaks as the array _broken, or None if no rule is broken.
+
+    Only a condition on both rows of a reference moves whole rows, once for each
+    rule.  References that name no row are looked for among the different values
+    of the column; they tend to be few, and then go to the rows.
+    """
+    own = [F.when(fails(F.expr(r.holds)), r.name) for r in rules if r.references is None]
+    own = F.array_compact(F.array(F.lit(None).cast("string"), *own))
+    judged = rows.alias(rules[0].table).select("*", own.alias("_broken"))
+    broken = lambda name: F.concat("_broken", F.array(F.lit(name)))
+    for rule in rules:
+        if rule.references and rule.holds is None:
+            other, _, key = rule.references.partition(".")
+            named = rows.select(F.col(rule.column).alias("_absent")).where("_absent is not null").distinct()
+            absent = store(orphan_rows(named, "_absent", tables[other], key))
+            orphan = F.col(rule.column).isNull() | F.col("_absent").isNotNull()
+            judged = judged.join(absent, F.col(rule.column) == F.col("_absent"), "left") \
+                           .withColumn("_broken", F.when(orphan, broken(rule.name)).otherwise(F.col("_broken"))).drop("_absent")
+    paired = [r for r in rules if r.references and r.holds is not None]
+    for rule in paired:
+        other = rule.references.partition(".")[0]
+        # Both joins read the same shuffled rows, as long as they filter them alike.
+        naming = judged.where(F.col(rule.column).isNotNull()).alias(rule.table)
+        breaks = F.expr(f"{rule.table}.{rule.column} = {rule.references}") & fails(F.expr(rule.holds))
+        bad, good = (naming.join(tables[other].alias(other), breaks, how) for how in ("left_semi", "left_anti"))
+        judged = store(bad.withColumn("_broken", broken(rule.name)).unionAll(good)
+                       .unionAll(judged.where(F.col(rule.column).isNull())))
+    if judged.where("size(_broken) > 0").isEmpty():
+        return None
+    return judged if paired else store(judged)
 
 
 def newest_rows(rows: DataFrame, rule: Rule) -> DataFrame:
@@ -61,15 +90,11 @@ def repair(spark: SparkSession, rules: Iterable[Rule], tables: Mapping[str, Data
     judged = {name: [r for r in rules if r.table == name and not r.unique] for name in sorted(tables)}
     parents = {name: {r.references.partition(".")[0] for r in of if r.references} for name, of in judged.items()}
 
-    def remove(name: str, gone: DataFrame) -> bool:
-        """Store rows that break a rule; says whether there are any."""
-        stored = write_table(gone, f"{folder}/{len(steps)}", name)
-        steps.append(name)
-        if stored.isEmpty():
-            return False
-        removed[name] = removed[name].unionAll(stored) if name in removed else stored
-        latest[name] = stored
-        return True
+    def store(df: DataFrame) -> DataFrame:
+        return write_table(df, f"{folder}/{next(steps)}", "rows")
+
+    def remove(name: str, gone: DataFrame) -> None:
+        removed[name] = removed[name].unionAll(gone) if name in removed else gone
 
     def settle(waiting: set[str]) -> None:
         while waiting:
@@ -78,22 +103,20 @@ def repair(spark: SparkSession, rules: Iterable[Rule], tables: Mapping[str, Data
             waiting.remove(name)
             if not judged[name]:
                 continue
-            rows = remaining[name]
-            gone = [offending_rows(r, remaining).select("*", F.lit(r.name).alias("broken_rule")) for r in judged[name]]
-            if remove(name, reduce(DataFrame.unionAll, gone)):
-                kept = _without(rows, latest[name].drop("broken_rule"))
-                remaining[name] = write_table(kept, f"{folder}/{len(steps)}-kept", name)
+            rows = _judged(remaining[name], judged[name], remaining, store)
+            if rows is not None:
+                remove(name, rows.select("*", F.explode("_broken").alias("broken_rule")).drop("_broken"))
+                remaining[name] = rows.where("size(_broken) = 0").drop("_broken")
                 waiting |= {n for n, of in parents.items() if name in of}
 
-    steps, latest = [], {}
+    steps = count()
     settle(set(judged))
     for rule in rules:
         if rule.unique:
-            rows = remaining[rule.table]
-            repeated = duplicate_key_rows(rows, rule.unique)
-            gone = repeated.exceptAll(newest_rows(repeated, rule)).withColumn("broken_rule", F.lit(rule.name))
-            if remove(rule.table, gone):
-                remaining[rule.table] = write_table(newest_rows(rows, rule), f"{folder}/{len(steps)}-kept", rule.table)
+            rows, newest = remaining[rule.table], store(newest_rows(remaining[rule.table], rule))
+            if newest.count() < rows.count():
+                remove(rule.table, store(rows.exceptAll(newest)).withColumn("broken_rule", F.lit(rule.name)))
+                remaining[rule.table] = newest
                 settle({n for n, of in parents.items() if rule.table in of})
     return Repaired(remaining, removed)
 

@@ -73,6 +73,33 @@ def test_tables_that_refer_to_themselves_and_each_other(spark, seed):
         assert set(gone) == listed
 
 
+def test_whole_rows_are_shuffled_once_for_all_references(spark, monkeypatch, capsys):
+    write = rule_repairs.write_table
+
+    def explained(df, *args):
+        df.explain("formatted")
+        return write(df, *args)
+
+    monkeypatch.setattr(rule_repairs, "write_table", explained)
+    frames = {"offices": spark.range(5000).selectExpr("id", "id % 7 as since"), "guests": spark.range(5000),
+              "visits": spark.range(6000).selectExpr("if(id % 10 = 0, null, id % 5001) as office", "id % 4999 as guest",
+                                                     "id % 5 as day", "string(id) as note")}
+    rules = [RULES[3], RULES[4], Rule("guest", "visits", column="guest", references="guests.id")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20000", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = rule_repairs.repair(spark, rules, frames)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "note" in step.partition("Arguments")[0] for step in steps) == 1
+    sound = [i for i in range(6000) if i % 10 and i % 5001 < 5000 and i % 5001 % 7 <= i % 5]
+    assert sorted(int(r["note"]) for r in found.remaining["visits"].collect()) == sound
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_sales(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
