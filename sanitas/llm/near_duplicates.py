@@ -222,6 +222,11 @@ def group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col
     pairs = small.join(other, "band").where("id < other and component != other_component") \
                  .select(F.col("id").alias("a"), F.col("other").alias("b"))
     large = left.where(F.col("n") > SMALL_BUCKET).select("id", "component", "centre").distinct()
+    # Buckets of one group overlap.  Any text can be the centre, so each centre gives way to the one it shares most bands with.
+    bands = members.join(large.select(F.col("centre").alias("id")).distinct(), "id", "semi") \
+                   .groupBy("id", "centre").agg(F.struct(F.count("*"), F.max("n"), "centre").alias("bands"))
+    nearest = bands.groupBy(F.col("id").alias("centre")).agg(F.max_by("centre", "bands").alias("nearest"))
+    large = large.join(nearest, "centre").select("id", "component", F.col("nearest").alias("centre")).distinct()
     pairs = pairs.unionAll(_pairs_around_centres(spark, large, texts, words, percent))
     links = links.unionAll(_confirmed(spark, pairs, representatives, texts, words, percent))
     groups = connected(spark, links)

@@ -208,6 +208,28 @@ def test_near_duplicates_equal_brute_force(spark):
         [(len(s), c) for s, c in zip(sets, component)]
 
 
+def test_members_of_overlapping_buckets_are_compared_once(spark, monkeypatch):
+    compare, compared = near_duplicates._pairs_around_centres, []
+
+    def recorded(spark, members, *args):
+        compared.append((members.count(), members.select("id").distinct().count()))
+        return compare(spark, members, *args)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_around_centres", recorded)
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(500)]
+    base = draw.choices(words, k=120)
+    texts = []
+    for _ in range(400):
+        edited = list(base)
+        for i in draw.sample(range(120), 4):
+            edited[i] = draw.choice(words)
+        texts.append(" ".join(edited))
+    near_duplicates.group(spark, documents(spark, texts), words=3, percent=85)
+    (rows, ids), = compared
+    assert ids > 100 and rows < 1.5 * ids
+
+
 def test_records_give_back_the_tokens(spark):
     from tokenizers import Tokenizer
     file = vocabulary("word_bpe_49k.json")
