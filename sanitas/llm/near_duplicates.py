@@ -9,8 +9,8 @@ similar enough are then confirmed on the full sets.
 Texts with equal sets are one class from the start, and a class is represented
 by its smallest id.  Within a band's bucket, members are compared with a centre
 first.  Members that stay apart are compared with each other in small buckets,
-and in large ones only if they share enough that the centre lacks.  So large
-groups of copies take about as many comparisons as members.
+and in large ones only if they differ from the centre in much the same way.  So
+large groups of copies take about as many comparisons as members.
 """
 
 from __future__ import annotations
@@ -142,49 +142,39 @@ def _confirmed(spark: SparkSession, pairs: DataFrame, representatives: DataFrame
 
 def _pairs_around_centres(spark: SparkSession, members: DataFrame, texts: DataFrame, words: int,
                           percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (id, component, centre) that can be similar enough and are in different components.
-
-    Two members share at most what both share with their centre, and the fresh
-    shingles they have in common, which the centre lacks.  So pairs come from
-    fresh shingles, and from those few members that are short enough for their
-    part of the centre to suffice.  A member that needs k fresh shingles in
-    common with another is looked up by all but its k - 1 most frequent ones, so
-    a passage that many members took up proposes no pairs unless it can suffice.
-    k is larger for the smaller set of a pair, as the other has no fewer shingles.
-    No such pair is missed.
+    """Pairs (a, b) of ``members`` (id, component, centre) whose links join all that are similar enough.
+
+    A member's changes are the shingles that either it or its centre lacks.  Two
+    members differ by the changes that only one of them has.  So if they are
+    similar and have no change in common, both are similar to the centre, and
+    pairs with it join them.  All other pairs share changes, and are found by the
+    rarest one they share: in the order of frequency they have in common at most
+    the changes from there on, and are left out if those are too few.  Changes
+    that many members took up thus propose no pairs unless they can suffice.
     """
-    ids = members.select(F.explode(F.array("id", "centre")).alias("id"))
-    sets = _full_sets(spark, ids, texts, words)
+    sets = _full_sets(spark, members.select(F.explode(F.array("id", "centre")).alias("id")), texts, words)
+    same, other = 100 + percent, 100 - percent  # similar: same * differing shingles <= other * sum of both sizes
     near = stored(spark, members.join(sets.toDF("id", "own"), "id").join(sets.toDF("centre", "central"), "centre").select(
-        "id", "component", "centre", F.size("own").alias("n"), F.size(F.array_intersect("own", "central")).alias("common"),
-        F.array_except("own", "central").alias("fresh")), "around-centres")
-    second = lambda df: df.withColumnsRenamed({c: f"{c}_b" for c in ("id", "component", "n", "common")})
-
-    looked_up = lambda share: F.size("fresh") + 1 - F.greatest(F.ceil(F.col("n") * share) - F.col("common"), F.lit(1))
-    fresh = near.select("id", "component", "centre", "n", looked_up(percent / 100 - 1e-9).alias("as_larger"),
-                        looked_up(2 * percent / (100 + percent) - 1e-9).alias("as_smaller"),
-                        F.explode("fresh").alias("shingle"))
-    frequency = fresh.groupBy("centre", "shingle").agg(F.count("*").alias("members"))
-    rank = F.row_number().over(Window.partitionBy("centre", "id").orderBy("members", "shingle"))
-    fresh = stored(spark, fresh.join(frequency, ["centre", "shingle"]).withColumn("rank", rank)
-                   .where("rank <= as_larger and members > 1"), "fresh-shingles")
-    smaller, larger = (df.select("centre", "shingle", "id", "component", "n")
-                       for df in (fresh.where("rank <= as_smaller"), fresh))
-    sharing = smaller.join(second(larger), ["centre", "shingle"]).where(
-        "component != component_b and (n < n_b or n = n_b and id < id_b)").select("centre", "id", "id_b").distinct()
-    own = near.select("centre", "id", "n", "common", "fresh")
-    sharing = sharing.join(own, ["centre", "id"]).join(second(own).withColumnRenamed("fresh", "fresh_b"), ["centre", "id_b"]) \
-                     .where(f"{100 + percent} * (least(common, common_b) + size(array_intersect(fresh, fresh_b)))"
-                            f" >= {percent} * (n + n_b)")
-
-    size_class = lambda n: F.floor(F.log(n) * 50)
-    most = F.floor((100 + percent) * F.col("common") / percent) - F.col("n")
-    fewest = F.ceil(F.col("n") * percent / 100)
-    short = near.where(most >= fewest).select("*", F.explode(F.sequence(size_class(fewest), size_class(most))).alias("class"))
-    within = short.join(second(near.withColumn("class", size_class(F.col("n"))).drop("fresh")), ["centre", "class"]).where(
-        f"component != component_b and {100 + percent} * least(common, common_b) >= {percent} * (n + n_b)")
-    ordered = lambda df: df.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
-    return ordered(sharing).unionAll(ordered(within))
+        "id", "component", "centre", F.size("own").alias("n"), F.size("central").alias("n_centre"),
+        F.concat(F.array_except("own", "central"), F.array_except("central", "own")).alias("changes"))
+        .withColumn("size", F.size("changes")).withColumn("close", F.expr(f"{same} * size <= {other} * (n + n_centre)")),
+        "around-centres")
+
+    changes = near.withColumn("shingle", F.explode("changes")).drop("changes")
+    frequency = stored(spark, changes.groupBy("centre", "shingle").agg(F.count("*").alias("members")).where("members > 1"),
+                       "shared-changes")
+    onward = F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.desc("members"), F.desc("shingle")))
+    # A similar text lacks few of a member's changes, and one that is not close to the centre shares over half of them.
+    changes = stored(spark, changes.join(frequency, ["centre", "shingle"]).withColumn("onward", onward)
+                     .where(f"{percent} * (size - onward) <= {other} * n").drop("members"), "ordered-changes")
+    either = changes.where(f"2 * {same} * onward > {same} * size + {other} * (n_centre - n)")
+    far = changes.where("not close").select("centre", "shingle", *(F.col(c).alias(f"{c}_b") for c in (
+        "id", "component", "n", "size", "onward")))
+    sharing = either.join(far, ["centre", "shingle"]).where(
+        f"component != component_b and (close or id < id_b) and "
+        f"{same} * (size + size_b - 2 * least(onward, onward_b)) <= {other} * (n + n_b)")
+    return near.where("close and id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")) \
+               .unionAll(sharing.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")))
 
 
 def group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,

@@ -230,6 +230,32 @@ def test_members_of_overlapping_buckets_are_compared_once(spark, monkeypatch):
     assert ids > 100 and rows < 1.5 * ids
 
 
+def test_members_that_share_a_common_change_are_not_all_paired(spark):
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(words, places):
+        return [f"new{draw.random()}" if i in places else w for i, w in enumerate(words)]
+
+    def places(n):
+        return draw.sample(range(draw.randrange(5, 12), 145, 7), n)
+
+    # All lack the centre's first word.  Three more edits leave a text similar to the centre, four do not.
+    close = [edited(base, places(3)) for _ in range(100)]
+    apart = [edited(base, places(4)) for _ in range(100)]
+    further = [edited(words, [147]) for words in apart[::10]]
+    texts = [" ".join(words) for words in [["first", *base[1:]], *close, *apart, *further]]
+    members = spark.createDataFrame([(i, i if i > 100 else 0, 0) for i in range(len(texts))], "id long, component long, centre long")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    pairs = near_duplicates._pairs_around_centres(spark, members, rows, 3, 85).collect()
+    found = {(r["a"], r["b"]) for r in pairs}
+    assert len(pairs) < 5 * len(texts)
+    sets = [set(near_duplicates.shingles(t, 3).tolist()) for t in texts]
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 85 * len(a | b)}
+    assert {(0, i) for i in range(1, 101)} | {(101 + 10 * i, 201 + i) for i in range(10)} <= similar
+    assert all((a, b) in found or {(0, a), (0, b)} <= found for a, b in similar if a)
+
+
 def test_records_give_back_the_tokens(spark):
     from tokenizers import Tokenizer
     file = vocabulary("word_bpe_49k.json")
