@@ -52,11 +52,18 @@ def trigram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, counts = _classes(), np.zeros(SIZE ** 3, "i8")
+        waiting, size = [], 0
         for batch in batches:
             for text in batch.column(0):
                 code = np.frombuffer(f" {text.as_py() or ''} ".lower().encode("utf-32-le", "surrogatepass"), "<u4")
                 c = classes[np.minimum(code, (1 << 16) - 1)]
-                counts += np.bincount((c[:-2] * SIZE + c[1:-1]) * SIZE + c[2:], minlength=SIZE ** 3)
+                waiting.append((c[:-2] * SIZE + c[1:-1]) * SIZE + c[2:])
+                size += len(code)
+                if size > 1_000_000:  # a count for each text would go through all trigrams each time
+                    counts += np.bincount(np.concatenate(waiting), minlength=SIZE ** 3)
+                    waiting, size = [], 0
+        if waiting:
+            counts += np.bincount(np.concatenate(waiting), minlength=SIZE ** 3)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["trigram", "n"])
 
@@ -123,7 +130,8 @@ class Restorer:
 
     def restore_word(self, word: str) -> str:
         """A lower-case word without decoration (a symbol three times or more) and disguise."""
-        word = DECORATION.sub("", word)
+        if not word.isalpha():
+            word = DECORATION.sub("", word)
         if len(word) > LONGEST:
             return PART.sub(lambda m: self._restore_part(m[0]), word)
         return self._restore_part(word)

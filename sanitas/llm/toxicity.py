@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +28,54 @@ SHORTEST, LARGEST = 3, 6
 WORDS = re.compile(r"[^\W\d_]+")
 
 
-def sequences(word: str) -> set[str]:
-    word = f"^{word}$"
-    return {word[i:i + n] for n in range(SHORTEST, LARGEST + 1) for i in range(len(word) - n + 1)}
-
-
 def distinct_words(text: str | None, restorer: Restorer) -> set[str]:
     """White-space separated words of a text, in lower case, with spaced letters joined."""
     return set(restorer.join_spaced((text or "").lower()).split())
 
 
-def _marks(restorer: Restorer, weights: dict[str, float], words: list[str]) -> list[float]:
-    """The largest weight of any sequence in each word, 0 without one."""
-    get = weights.get
-    return [max((get(s, 0.0) for part in WORDS.findall(restorer.restore_word(w)) for s in sequences(part)),
-                default=0.0) for w in words]
+class _Marks:
+    """The largest weight of any sequence in each word, 0 without one.
+
+    All words are looked up together, by 64-bit hashes of their sequences.
+    """
+
+    FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, restorer: Restorer, weights: dict[str, float]):
+        self.restorer, self.known = restorer, {}
+        for n in range(SHORTEST, LARGEST + 1):
+            of_length = [s for s in weights if len(s) == n]
+            hashes = self._hashes(self._codes("".join(of_length)), n)[::n]
+            order, possible = np.argsort(hashes), np.zeros(1 << 16, bool)
+            possible[hashes >> np.uint64(48)] = True
+            self.known[n] = possible, hashes[order], np.array([weights[s] for s in of_length], float)[order]
+
+    @staticmethod
+    def _codes(text: str) -> np.ndarray:
+        return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
+
+    def _hashes(self, codes: np.ndarray, n: int) -> np.ndarray:
+        """One hash for each ``n`` characters that follow one another."""
+        count = max(0, len(codes) - n + 1)
+        hashes = np.zeros(count, "u8")
+        for i in range(n):
+            hashes = (hashes + codes[i:i + count]) * self.FACTOR
+        return hashes
+
+    def __call__(self, words: list[str]) -> Iterator[float]:
+        for at in range(0, len(words), 10_000):
+            # No sequence holds "$^", so none reaches from one part or word into the next.
+            ended = [f"^{'$^'.join(WORDS.findall(self.restorer.restore_word(w)))}$" for w in words[at:at + 10_000]]
+            codes = self._codes("".join(ended))
+            largest = np.zeros(len(codes))
+            for n, (possible, hashes, weights) in self.known.items():
+                found = self._hashes(codes, n)
+                places = np.flatnonzero(possible[found >> np.uint64(48)])
+                nearest = np.minimum(np.searchsorted(hashes, found[places]), len(hashes) - 1)
+                same = hashes[nearest] == found[places]
+                places = places[same]
+                largest[places] = np.maximum(largest[places], weights[nearest[same]])
+            yield from np.maximum.reduceat(largest, np.cumsum([0, *map(len, ended[:-1])])).tolist()
 
 
 class Classifier:
@@ -51,7 +84,7 @@ class Classifier:
     def __init__(self, restorer: Restorer, weights: dict[str, float], model: list[float] | None = None):
         self.restorer, self.weights, self.model = restorer, weights, model
         # Does not refer back to the classifier, so the words are freed with it when a task ends.
-        self.known = Remembered(partial(_marks, restorer, weights), most=250_000)
+        self.known = Remembered(_Marks(restorer, weights), most=250_000)
 
     def __getstate__(self) -> tuple:
         return self.restorer, self.weights, self.model

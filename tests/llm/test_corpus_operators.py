@@ -416,6 +416,19 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
     assert {r["score"] for r in toxicity.score(docs, unlabelled).collect()} == {0.0}
 
 
+def test_sequences_of_many_words_are_looked_up_together():
+    draw = random.Random(4)
+    restorer = deobfuscation.Restorer([])
+    word = lambda: "".join(draw.choices("abcé𝔘", k=draw.randint(1, 9)))
+    words = [word() + draw.choice(["", ".", "-" + word()]) for _ in range(12_000)] + ["", "--", "a" * 3]
+    sequences = lambda part: {part[i:i + n] for n in range(3, 7) for i in range(len(part) - n + 1)}
+    parts = [[f"^{p}$" for p in toxicity.WORDS.findall(restorer.restore_word(w))] for w in words]
+    weights = {s: draw.uniform(1, 5) for ended in parts[:300] for p in ended for s in sequences(p) if draw.random() < 0.1}
+    expected = [max((weights.get(s, 0.0) for p in ended for s in sequences(p)), default=0.0) for ended in parts]
+    assert 0 < expected.count(0.0) < len(words) and list(toxicity._Marks(restorer, weights)(words)) == expected
+    assert not any(toxicity._Marks(restorer, {})(words))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
